@@ -43,8 +43,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v.is_integer() and abs(v) < 2**53:
-            return int(v)
+        if abs(v) < 2**53 and round(v, 9) == round(v):
+            return int(round(v))
         return Approx(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
