@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from wattwise.session import local_session
+from wattwise.session import checkpoint_dir, local_session
 
 
 def data_root() -> str:
@@ -13,8 +13,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores="4", shuffle_partitions=8, app="wattwise-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattwise-test-ckpt-"))
+    checkpoint_dir(s)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -1,0 +1,220 @@
+"""Second-order (Newton) boosted regression trees on one in-memory block.
+
+This is the per-task kernel of the per-series forecasters: Spark groups the
+rows of one series (plus one parameter setting) into a task, and the task
+fits an ensemble here with NumPy.  The block is bounded by the hours in the
+series' span, never by the size of the table.
+
+Rules (Chen and Guestrin, 2016): squared error with g = prediction - y and
+h = 1, first prediction the mean target; leaf value -G/(H + lambda) shrunk
+by the learning rate; split gain G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) -
+G^2/(H+lambda); each child needs a Hessian sum of at least
+``min_child_weight``; trees grow level by level to ``max_depth``.  Split
+candidates are midpoints between consecutive distinct values, thinned to
+quantiles when a feature has more than ``max_bins`` distinct values.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+LEAF = -1
+
+
+def feature_cuts(X: np.ndarray, max_bins: int = 256) -> list[np.ndarray]:
+    cuts = []
+    for j in range(X.shape[1]):
+        u = np.unique(X[:, j])
+        if len(u) <= max_bins:
+            c = (u[:-1] + u[1:]) / 2.0
+        else:
+            q = np.quantile(X[:, j], np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
+            c = np.unique(q)
+        cuts.append(c.astype(float))
+    return cuts
+
+
+def bin_matrix(X: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """Bin b of x is the number of cuts below x; x <= cuts[k] iff b <= k."""
+    B = np.empty(X.shape, dtype=np.int32)
+    for j, c in enumerate(cuts):
+        B[:, j] = np.searchsorted(c, X[:, j], side="left")
+    return B
+
+
+@dataclass
+class Tree:
+    feature: list = field(default_factory=list)
+    threshold: list = field(default_factory=list)
+    left: list = field(default_factory=list)
+    right: list = field(default_factory=list)
+    value: list = field(default_factory=list)
+    gain: list = field(default_factory=list)
+
+    def add(self, value: float) -> int:
+        self.feature.append(LEAF)
+        self.threshold.append(np.nan)
+        self.left.append(LEAF)
+        self.right.append(LEAF)
+        self.value.append(value)
+        self.gain.append(0.0)
+        return len(self.feature) - 1
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        feat = np.asarray(self.feature)
+        thr = np.asarray(self.threshold, dtype=float)
+        left = np.asarray(self.left)
+        right = np.asarray(self.right)
+        val = np.asarray(self.value, dtype=float)
+        node = np.zeros(X.shape[0], dtype=np.int64)
+        rows = np.arange(X.shape[0])
+        while True:
+            f = feat[node]
+            inner = f != LEAF
+            if not inner.any():
+                break
+            x = X[rows[inner], f[inner]]
+            nxt = np.where(x <= thr[node[inner]], left[node[inner]], right[node[inner]])
+            node[inner] = nxt
+        return val[node]
+
+
+def grow_tree(B, cuts, g, h, rows, max_depth, lam=1.0, min_child_weight=1.0) -> Tree:
+    """Grow one tree level by level on ``rows`` (indexes into B, g, h).
+
+    Each level builds the (node, feature, bin) gradient and Hessian
+    histograms of all open nodes with one bincount, and picks per node the
+    split of largest gain (ties: earlier feature, then lower bin).
+    """
+    tree = Tree()
+    G0, H0 = g[rows].sum(), h[rows].sum()
+    tree.add(-G0 / (H0 + lam))
+    p = B.shape[1]
+    ncut = np.array([len(c) for c in cuts])
+    nb = int(ncut.max(initial=0)) + 1
+    valid_bin = np.arange(nb)[None, :] < ncut[:, None]
+    feat_off = np.arange(p)[None, :] * nb
+    node_of = np.zeros(len(rows), dtype=np.int64)
+    frontier = [0]
+    for _ in range(max_depth):
+        if not frontier or nb == 1:
+            break
+        fr = np.asarray(frontier)
+        nf = len(fr)
+        slot_of = np.full(len(tree.feature), -1, dtype=np.int64)
+        slot_of[fr] = np.arange(nf)
+        slot = slot_of[node_of]
+        live = slot >= 0
+        r, s = rows[live], slot[live]
+        gs, hs = g[r], h[r]
+        G = np.bincount(s, weights=gs, minlength=nf)
+        H = np.bincount(s, weights=hs, minlength=nf)
+        keys = (s[:, None] * (p * nb) + feat_off + B[r]).ravel()
+        hg = np.bincount(keys, weights=np.repeat(gs, p), minlength=nf * p * nb).reshape(nf, p, nb)
+        hh = np.bincount(keys, weights=np.repeat(hs, p), minlength=nf * p * nb).reshape(nf, p, nb)
+        GL, HL = np.cumsum(hg, axis=2), np.cumsum(hh, axis=2)
+        GR, HR = G[:, None, None] - GL, H[:, None, None] - HL
+        gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - (G * G / (H + lam))[:, None, None]
+        ok = (HL >= min_child_weight) & (HR >= min_child_weight) & valid_bin[None, :, :]
+        gain = np.where(ok, gain, -np.inf).reshape(nf, p * nb)
+        flat = np.argmax(gain, axis=1)
+        best_gain = gain[np.arange(nf), flat]
+        best_feat, best_bin = flat // nb, flat % nb
+        splits = best_gain > 1e-12
+        if not splits.any():
+            break
+        best_gl = GL.reshape(nf, p * nb)[np.arange(nf), flat]
+        best_hl = HL.reshape(nf, p * nb)[np.arange(nf), flat]
+        child_left = np.full(nf, -1, dtype=np.int64)
+        child_right = np.full(nf, -1, dtype=np.int64)
+        new_frontier = []
+        for i in np.nonzero(splits)[0]:
+            n, j = fr[i], int(best_feat[i])
+            gl, hl = best_gl[i], best_hl[i]
+            lch = tree.add(-gl / (hl + lam))
+            rch = tree.add(-(G[i] - gl) / (H[i] - hl + lam))
+            tree.feature[n], tree.threshold[n] = j, float(cuts[j][best_bin[i]])
+            tree.left[n], tree.right[n], tree.gain[n] = lch, rch, float(best_gain[i])
+            child_left[i], child_right[i] = lch, rch
+            new_frontier += [lch, rch]
+        moving = splits[s]
+        goes_left = B[r, best_feat[s]] <= best_bin[s]
+        upd = node_of[live]
+        upd[moving] = np.where(goes_left, child_left[s], child_right[s])[moving]
+        node_of[live] = upd
+        frontier = new_frontier
+    return tree
+
+
+@dataclass
+class NewtonRegressor:
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 5
+    subsample: float = 1.0
+    reg_lambda: float = 1.0
+    min_child_weight: float = 1.0
+    seed: int = 42
+    max_bins: int = 64
+    base_score: float = 0.0
+    trees: list = field(default_factory=list)
+
+    def fit(self, X: np.ndarray, y: np.ndarray, eval_X=None, eval_y=None, eval_at=()):
+        """Fit; when an evaluation set is given, return its RMSE after each
+        round count listed in ``eval_at`` (prefixes of the same ensemble)."""
+        cuts = feature_cuts(X, self.max_bins)
+        B = bin_matrix(X, cuts)
+        self.base_score = float(np.mean(y)) if len(y) else 0.0
+        margin = np.full(len(y), self.base_score)
+        eval_margin = None if eval_X is None else np.full(len(eval_y), self.base_score)
+        scores = {}
+        rng = np.random.default_rng(self.seed)
+        all_rows = np.arange(len(y))
+        self.trees = []
+        for t in range(self.n_estimators):
+            g = margin - y
+            h = np.ones_like(y)
+            rows = all_rows if self.subsample >= 1.0 else all_rows[rng.random(len(y)) < self.subsample]
+            tree = grow_tree(B, cuts, g, h, rows, self.max_depth, self.reg_lambda, self.min_child_weight)
+            self.trees.append(tree)
+            margin = margin + self.learning_rate * tree.predict(X)
+            if eval_margin is not None:
+                eval_margin = eval_margin + self.learning_rate * tree.predict(eval_X)
+                if (t + 1) in eval_at:
+                    scores[t + 1] = float(np.sqrt(np.mean((eval_margin - eval_y) ** 2)))
+        return scores
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        out = np.full(X.shape[0], self.base_score)
+        for tree in self.trees:
+            out = out + self.learning_rate * tree.predict(X)
+        return out
+
+    def node_rows(self) -> list[tuple]:
+        """(tree, node, feature, threshold, left, right, value, gain) per node."""
+        out = []
+        for t, tree in enumerate(self.trees):
+            for n in range(len(tree.feature)):
+                out.append((t, n, int(tree.feature[n]), float(tree.threshold[n]), int(tree.left[n]),
+                            int(tree.right[n]), float(tree.value[n]), float(tree.gain[n])))
+        return out
+
+    @classmethod
+    def from_nodes(cls, params: dict, nodes) -> "NewtonRegressor":
+        """Rebuild from a node table (pandas frame with the columns of ``node_rows``)."""
+        m = cls(**{k: params[k] for k in ("n_estimators", "learning_rate", "max_depth", "subsample")})
+        m.base_score = float(params["base_score"])
+        nodes = nodes.sort_values(["tree", "node"])
+        m.trees = []
+        for _, part in nodes.groupby("tree", sort=True):
+            tr = Tree()
+            tr.feature = part["feature"].astype(int).tolist()
+            tr.threshold = part["threshold"].astype(float).tolist()
+            tr.left = part["left"].astype(int).tolist()
+            tr.right = part["right"].astype(int).tolist()
+            tr.value = part["value"].astype(float).tolist()
+            tr.gain = part["gain"].astype(float).tolist()
+            m.trees.append(tr)
+        return m

@@ -30,20 +30,24 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "wat
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder of the session.
 
-    When the setting is absent (a local test session), a fresh folder is made
-    under the system temporary directory and recorded in the session, so that
-    later calls in the same session reuse it.
+    The folder named by ``spark.checkpoint.dir`` (a shared file system on a
+    cluster) is used when set.  Only when it is unset, as in a local test
+    session, a fresh folder is made under the system temporary directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="wattwise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        try:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            configured = None
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wattwise-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -55,3 +59,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+_SHIPPED_ATTR = "_wattwise_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``wattwise`` package importable in Python workers.
+
+    Jobs that run Python on executors (grouped pandas functions) pickle
+    references to this package.  When the package is not installed on the
+    executors, it is zipped once on the driver and added with
+    ``addPyFile``, the run-time equivalent of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="wattwise-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "wattwise"), "zip", os.path.dirname(pkg_dir), "wattwise")
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)
