@@ -23,6 +23,10 @@ from wattwise.functions.timeparse import parse_time
 BAD_TIME, MISSING_LOAD = "bad_time", "missing_load"
 
 
+def parse_time_col(text_col: str = "reading_time"):
+    return parse_time(text_col)
+
+
 def with_parsed_time(raw: DataFrame, text_col: str = "reading_time", out: str = "time") -> DataFrame:
     return raw.withColumn(out, parse_time(text_col))
 
