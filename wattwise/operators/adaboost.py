@@ -1,0 +1,140 @@
+"""Multiclass SAMME boosting of stumps (Zhu et al., 2009), distributed.
+
+Many models boost together: every training row is repeated once per model
+it trains (for example once per cross-validation fold it is not held out
+of and per learning rate), with a weight per (model, row).  A round is one
+grouped aggregate of weights by (model, feature, bin, class) -- a table
+whose size depends on models, features, bins and classes but not on rows --
+from which each model's best stump (largest weighted Gini decrease, as a
+depth-1 decision tree chooses it) is taken.  The weights are then updated
+by one projection driven by the chosen stumps.  Weights are checkpointed
+every few rounds so the plan stays short and a lost executor recomputes
+little.
+
+Round rule: err is the weighted error of the stump; alpha = rate *
+(ln((1 - err) / err) + ln(K - 1)); weights of wrong rows are multiplied by
+e^alpha and all weights renormalised.  A model stops after a perfect stump
+(err = 0, kept with weight 1) or at a stump no better than chance
+(err >= 1 - 1/K, discarded).  Class scores are the alpha-weighted votes; probabilities
+are softmax(score / (K - 1)).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quantile_edges(df: DataFrame, features: Sequence[str], bins: int = 32, accuracy: int = 10000) -> dict:
+    """Approximate j/bins quantile edges of each feature (repeated edges merged)."""
+    probs = F.array(*[F.lit(j / bins) for j in range(1, bins)])
+    row = df.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in features]).first()
+    return {c: sorted(set(row[c])) for c in features}
+
+
+def binned(df: DataFrame, features: Sequence[str], edges: dict, out: str = "bins") -> DataFrame:
+    """Bin b of x is the number of edges below x; x <= edge[k] iff b <= k."""
+    def below(c):
+        return lambda e: e < F.col(c)
+
+    cols = [F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[c]]), below(c))) for c in features]
+    return df.withColumn(out, F.array(*cols))
+
+
+def _lookup(values: dict, key: Column, dtype: str) -> Column:
+    if not values:
+        return F.lit(None).cast(dtype)
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast(dtype))])[key]
+
+
+def fit(rows: DataFrame, n_classes: int, rates: dict, rounds: int, n_bins: int, checkpoint_every: int = 10) -> list:
+    """Boost every model in ``rows`` (columns model, bins, y); ``rates`` maps
+    model -> learning rate.  Returns stumps (model, round, feature, bin,
+    left_class, right_class, alpha)."""
+    state = rows.select("model", "bins", "y", F.lit(1.0).alias("w")).checkpoint()
+    active = set(rates)
+    stumps = []
+    for t in range(rounds):
+        if not active:
+            break
+        hist = (state.where(F.col("model").isin(*active))
+                .select("model", "y", "w", F.posexplode("bins").alias("f", "b"))
+                .groupBy("model", "f", "b", "y").agg(F.sum("w").alias("sw")).collect())
+        tables = {}
+        for r in hist:
+            m = r["model"]
+            if m not in tables:
+                tables[m] = {}
+            tables[m][(r["f"], r["b"], r["y"])] = r["sw"]
+        updates = {}
+        for m in sorted(active):
+            cells = tables.get(m, {})
+            n_feat = 1 + max((k[0] for k in cells), default=0)
+            h = np.zeros((n_feat, n_bins + 1, n_classes))
+            for (f, b, y), sw in cells.items():
+                h[f, b, y] += sw
+            total = h[0].sum()
+            left = np.cumsum(h, axis=1)[:, :-1, :]
+            right = h.sum(axis=1, keepdims=True) - left
+            wl, wr = left.sum(axis=2), right.sum(axis=2)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                gl = 1 - ((left / wl[..., None]) ** 2).sum(axis=2)
+                gr = 1 - ((right / wr[..., None]) ** 2).sum(axis=2)
+                child = np.where((wl > 0) & (wr > 0), (wl * gl + wr * gr) / total, np.inf)
+            f, b = np.unravel_index(np.argmin(child), child.shape)
+            if not np.isfinite(child[f, b]):
+                f, b = 0, n_bins
+            lc = int(np.argmax(left[f, b])) if b < n_bins else int(np.argmax(h[0].sum(axis=0)))
+            rc = int(np.argmax(right[f, b])) if b < n_bins else lc
+            wrong = (left[f, b].sum() - left[f, b][lc] + right[f, b].sum() - right[f, b][rc]) if b < n_bins \
+                else total - h[0].sum(axis=0)[lc]
+            err = float(wrong / total) if total > 0 else 0.0
+            if err >= 1.0 - 1.0 / n_classes:
+                active.discard(m)
+                continue
+            if err <= 0:
+                stumps.append((m, t, int(f), int(b), lc, rc, 1.0))
+                active.discard(m)
+                continue
+            alpha = rates[m] * (math.log((1 - err) / err) + math.log(n_classes - 1))
+            stumps.append((m, t, int(f), int(b), lc, rc, alpha))
+            updates[m] = (int(f), int(b), lc, rc, alpha, (total - wrong) + math.exp(alpha) * wrong)
+        if not updates:
+            continue
+        key = F.col("model")
+        fcol = _lookup({m: u[0] for m, u in updates.items()}, key, "int")
+        bcol = _lookup({m: u[1] for m, u in updates.items()}, key, "int")
+        pred = F.when(F.element_at("bins", fcol + 1) <= bcol, _lookup({m: u[2] for m, u in updates.items()}, key, "int")) \
+            .otherwise(_lookup({m: u[3] for m, u in updates.items()}, key, "int"))
+        alpha = _lookup({m: u[4] for m, u in updates.items()}, key, "double")
+        norm = _lookup({m: u[5] for m, u in updates.items()}, key, "double")
+        new_w = F.when(fcol.isNull(), F.col("w")).otherwise(
+            F.col("w") * F.when(pred != F.col("y"), F.exp(alpha)).otherwise(F.lit(1.0)) / norm)
+        state = state.withColumn("w", new_w)
+        if (t + 1) % checkpoint_every == 0:
+            state = state.checkpoint()
+    return stumps
+
+
+def class_scores(rows: DataFrame, stumps: DataFrame, prefixes: Sequence[int], n_classes: int) -> DataFrame:
+    """Alpha-weighted votes per class of each row (columns model, bins, ...)
+    for the first ``p`` rounds of its model, for every ``p`` in ``prefixes``;
+    returns rows with ``prefix`` and ``probability`` (softmax of votes / (K-1))."""
+    votes = rows.join(F.broadcast(stumps), on="model").withColumn(
+        "vote", F.when(F.element_at("bins", F.col("feature") + 1) <= F.col("bin"), F.col("left_class"))
+        .otherwise(F.col("right_class")))
+    keep = [c for c in rows.columns if c != "bins"]
+    per_prefix = votes.select(*keep, "round", "vote", "alpha",
+                              F.explode(F.array(*[F.lit(p) for p in prefixes])).alias("prefix")).where(
+        F.col("round") < F.col("prefix"))
+    summed = per_prefix.groupBy(*keep, "prefix").agg(
+        *[F.sum(F.when(F.col("vote") == c, F.col("alpha")).otherwise(0.0)).alias(f"_s{c}") for c in range(n_classes)])
+    scaled = [F.col(f"_s{c}") / (n_classes - 1) for c in range(n_classes)]
+    top = F.greatest(*scaled)
+    exps = [F.exp(s - top) for s in scaled]
+    total = sum(exps[1:], exps[0])
+    return summed.select(*keep, "prefix", F.array(*[e / total for e in exps]).alias("probability"))
