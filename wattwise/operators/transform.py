@@ -205,3 +205,13 @@ class LabelIndexerModel:
 
 def feature_array(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in features]))
+
+
+def expand_features(df: DataFrame, array_col: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Named columns from an array column (a feature matrix stored row-wise)."""
+    return df.select(*keep, *[F.col(array_col)[i].alias(n) for i, n in enumerate(names)])
+
+
+def sort_by_time(df: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows ordered by series key and time, for presentation only."""
+    return df.orderBy(*keys, time)
