@@ -1,6 +1,6 @@
-import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattwise.plans import streams as SS
@@ -14,8 +14,7 @@ def _staged_source(spark, root, parts=4):
     them over several micro-batches."""
     src = tempfile.mkdtemp(prefix="stream-src-")
     raw = spark.read.parquet(f"{root}/meter_readings.parquet")
-    ranked = raw.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "reading_id")))
+    ranked = raw.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at", "reading_id")))
     for p in range(1, parts + 1):
         ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{src}/part{p}")
     return src

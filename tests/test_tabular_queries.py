@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from wattwise.plans import tabular as TB
 from wattwise.operators import split as SP
