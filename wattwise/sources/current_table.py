@@ -1,76 +1,100 @@
 """A table holding one current row per key, updated by idempotent merges.
 
-Each merge writes a new snapshot folder ``v=<version>`` and then appends a
-row to the ``_commits`` log; readers use the newest committed snapshot, so
-a merge either becomes visible whole or not at all.  A merge reduces the
-previous snapshot and the new rows with ``max(struct(order..., row))`` per
-key, which is idempotent and order-free: replaying a batch, or rerunning
-one that was interrupted before its commit, leaves the same table.
+Rows are stored by partition (calendar month of ``time`` by default).  A
+merge rewrites only the partitions its rows touch: for each, it reduces the
+stored rows and the new rows with ``max(struct(order..., row))`` per key and
+writes the result under a new version folder ``v=<version>/_part=<p>``.
+Then one row (version, batch, partitions) is appended to the ``_commits``
+log.  Readers take, for every partition, the newest committed version that
+wrote it, so a merge becomes visible whole or not at all.  The reduction is
+idempotent and order-free: replaying a batch, or rerunning one interrupted
+before its commit, leaves the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def month_of_time(df: DataFrame) -> Column:
+    return F.date_format(F.col("time"), "yyyy-MM")
+
+
 class CurrentTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 columns: Sequence[str]):
+                 columns: Sequence[str], partition: Callable[[DataFrame], Column] = month_of_time):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.columns = list(columns)
+        self.partition = partition
         self._state = None
 
-    def _load_state(self) -> tuple[int, set]:
-        # The commit log is read once; afterwards this writer keeps it current.
+    def _load_state(self) -> tuple[int, set, dict]:
+        # The commit log (one row per merge) is read once; afterwards this
+        # writer keeps its copy current.
         if self._state is None:
-            commits = self._commits()
-            if commits is None:
-                self._state = (0, set())
-            else:
-                rows = commits.collect()
-                self._state = (max((r["version"] for r in rows), default=0), {r["batch"] for r in rows})
+            try:
+                rows = self.spark.read.parquet(f"{self.path}/_commits").collect()
+            except Exception:
+                rows = []
+            latest: dict = {}
+            for r in sorted(rows, key=lambda r: r["version"]):
+                for p in r["partitions"]:
+                    latest[p] = r["version"]
+            self._state = (max((r["version"] for r in rows), default=0), {r["batch"] for r in rows}, latest)
         return self._state
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
-
     def committed_version(self) -> int:
         return self._load_state()[0]
 
     def applied_batches(self) -> set:
         return self._load_state()[1]
 
-    def read(self) -> DataFrame | None:
-        v = self.committed_version()
-        if v == 0:
+    def _paths(self, parts) -> list[str]:
+        latest = self._load_state()[2]
+        return [f"{self.path}/v={latest[p]}/_part={p}" for p in sorted(parts) if p in latest]
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The current rows, or only those of the named partitions."""
+        paths = self._paths(self._load_state()[2].keys() if parts is None else parts)
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return self.spark.read.parquet(*paths).select(*self.columns)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in self.keys]
-        best = F.max(F.struct(*[F.col(c) for c in self.order], *[F.col(c) for c in payload if c not in self.order]))
+        ordered = [c for c in self.order] + [c for c in payload if c not in self.order]
+        best = F.max(F.struct(*[F.col(c) for c in ordered]))
         return rows.groupBy(*self.keys).agg(best.alias("_b")).select(
             *self.keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
 
     def merge(self, rows: DataFrame, batch: str) -> int:
         """Merge ``rows`` as batch ``batch``; a batch already committed is skipped."""
-        if batch in self.applied_batches():
-            return self.committed_version()
-        current = self.read()
-        rows = rows.select(*self.columns)
-        combined = rows if current is None else current.select(*self.columns).unionByName(rows)
-        version = self.committed_version() + 1
-        self.reduce(combined).write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version, batch)], "version int, batch string").write.mode("append").parquet(
-            f"{self.path}/_commits")
-        self._state = (version, self._state[1] | {batch})
+        version, applied, latest = self._load_state()
+        if batch in applied:
+            return version
+        rows = rows.select(*self.columns).withColumn("_part", self.partition(rows))
+        touched = [r[0] for r in rows.select("_part").distinct().collect()]
+        if not touched:
+            return version
+        stored = self._paths(touched)
+        combined = rows
+        if stored:
+            old = self.spark.read.parquet(*stored).select(*self.columns)
+            combined = rows.unionByName(old.withColumn("_part", self.partition(old)))
+        version += 1
+        reduced = self.reduce(combined.drop("_part"))
+        reduced.withColumn("_part", self.partition(reduced)).write.mode("overwrite").partitionBy("_part").parquet(
+            f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version, batch, touched)], "version int, batch string, partitions array<string>") \
+            .write.mode("append").parquet(f"{self.path}/_commits")
+        latest = dict(latest)
+        for p in touched:
+            latest[p] = version
+        self._state = (version, applied | {batch}, latest)
         return version

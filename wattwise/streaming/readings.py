@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators import readings as R
-from wattwise.sources.current_table import CurrentTable
+from wattwise.sources.current_table import CurrentTable, month_of_time
 from wattwise.sources.tables import METER_READINGS_SCHEMA
 
 CLEAN_COLUMNS = ["reading_id", "meter_id", "zone_id", "time", "power_load", "received_at"]
@@ -95,10 +95,13 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: str, out_dir
     zones = zone_table(spark, out_dir)
     if batch_id in zones.applied_batches():
         return
-    valid = R.valid_readings(batch).select(*CURRENT_COLUMNS)
+    valid = R.valid_readings(batch).select(*CURRENT_COLUMNS).checkpoint()
     cur.merge(valid, batch_id)
     touched = valid.select("zone_id", "time").distinct()
-    current = cur.read()
+    months = [r[0] for r in valid.select(month_of_time(valid)).distinct().collect()]
+    current = cur.read(months)
+    if current is None:
+        return
     totals = (
         current.join(touched, on=["zone_id", "time"], how="left_semi")
         .groupBy("zone_id", "time")
@@ -127,4 +130,6 @@ def zone_load_stream(spark: SparkSession, source: str, out_dir: str, files_per_t
 
 def read_zone_load(spark: SparkSession, out_dir: str) -> DataFrame:
     t = zone_table(spark, out_dir).read()
+    if t is None:
+        return spark.createDataFrame([], "zone_id long, time timestamp_ntz, total_load double, meters long")
     return t.select(*ZONE_COLUMNS)
