@@ -41,3 +41,33 @@ CASES = [
 def test_matches_reference_sql(spark, sf_small, odd_root, fn, sql, which):
     root = sf_small if which == "sf" else odd_root
     assert_same(fn(spark, root), root, sql)
+
+
+def test_quantiles_within_rank_error(spark, odd_root):
+    import math
+
+    from tests.compare import duck
+
+    got = Z.zone_load_quantiles_approx(spark, odd_root).toPandas()
+    totals = duck(odd_root, Z.ZONE_HOURLY_TOTALS_SQL)
+    for zone, g in got.groupby("zone_id"):
+        vals = sorted(totals[totals.zone_id == zone].total_load)
+        n = len(vals)
+        for _, r in g.iterrows():
+            target = math.ceil(r.q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+        assert list(g.sort_values("q").value) == sorted(g.value)
+
+
+def test_meter_counts_within_five_percent(spark, odd_root):
+    from tests.compare import duck
+
+    got = M.meter_count_approx(spark, odd_root).toPandas().set_index("zone_id")
+    exact = duck(odd_root, """
+        SELECT zone_id, count(DISTINCT meter_id) AS m,
+          count(DISTINCT (meter_id, coalesce(reading_time, chr(0)))) AS mh
+        FROM meter_readings GROUP BY zone_id""").set_index("zone_id")
+    for zone, r in exact.iterrows():
+        assert abs(got.loc[zone, "meters_approx"] - r.m) <= 0.05 * r.m
+        assert abs(got.loc[zone, "meter_hours_approx"] - r.mh) <= 0.05 * r.mh
