@@ -1,0 +1,155 @@
+"""Tuned random forest for passenger survival.
+
+The 1,728 settings (trees x depth x min split x min leaf x criterion x
+pruning alpha) are scored by mean five-fold ROC AUC.  Bootstrap samples and
+the random candidate feature of each node depend only on the seed, the tree
+number and the row or node, so forests that differ in their other settings
+share them.  Per (fold, criterion, min leaf) one forest of 200 depth-7 trees
+is grown (all in the same Spark jobs); smaller depths, min splits and
+pruning alphas are derived per tree, and smaller forests are prefixes.
+
+Each held-out row is routed once per tree; every node carries the leaf
+shares of the 48 derived trees for which it is a leaf, so one pass along
+the row's path gives all 48 probabilities, and prefix means over trees give
+the forest probabilities for every tree count.
+"""
+
+from __future__ import annotations
+
+from itertools import product
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattwise.operators import metrics as MET
+from wattwise.operators import trees as TRE
+from wattwise.plans.survival_search import CRITERIA, DEPTHS, LABEL, MIN_LEAVES, MIN_SPLITS, _prepare
+from wattwise.plans.tabular import PASSENGER_FEATURES
+from wattwise.session import checkpoint_dir, ship_package, work_dir
+from wattwise.sources import write_table
+
+# The search grid in its listed order (the first setting wins ties).
+TREES = (20, 30, 50, 100, 150, 200)
+ALPHAS = (0.0, 0.001, 0.005, 0.01)
+VARIANTS = list(product(DEPTHS, MIN_SPLITS, ALPHAS))
+KEYS = ["cv_fold", "criterion", "min_leaf", "tree"]
+NODE_SCHEMA = "cv_fold int, criterion string, min_leaf int, tree int, node int, probs array<double>"
+
+
+def node_variant_probs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per node of one tree: the leaf share under each derived setting for
+    which the node is a leaf (null elsewhere)."""
+    nodes = {int(r.node): (int(r.depth), float(r.n), float(r.pos), None if pd.isna(r.feature) else int(r.feature))
+             for r in pdf.itertuples()}
+    crit = pdf["criterion"].iloc[0]
+    table = {k: [None] * len(VARIANTS) for k in nodes}
+    for i, (d, s, a) in enumerate(VARIANTS):
+        for node, p in TRE.derived_leaves(nodes, d, s, a, crit).items():
+            table[node][i] = p
+    head = pdf.iloc[0]
+    return pd.DataFrame([(int(head["cv_fold"]), crit, int(head["min_leaf"]), int(head["tree"]), k, v)
+                         for k, v in table.items()], columns=["cv_fold", "criterion", "min_leaf", "tree", "node",
+                                                               "probs"])
+
+
+def _tree_below(t: int):
+    return lambda x: x["tree"] < t
+
+
+def _divide_by(t: int):
+    return lambda v: v / t
+
+
+def _sum_arrays(col, n: int):
+    zeros = F.array_repeat(F.lit(0.0), n)
+    return F.aggregate(col, zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
+def survival_forest_classifier(spark: SparkSession, root: str, test_fraction: float = 0.3, folds: int = 5,
+                               seed: int = 42) -> DataFrame:
+    checkpoint_dir(spark)
+    ship_package(spark)
+    out = work_dir(spark, "survival-forest")
+    train, test = _prepare(spark, root, test_fraction, seed, folds)
+    n_trees = max(TREES)
+    cfg = F.explode(F.array(*[F.struct(F.lit(f).alias("cv_fold"), F.lit(c).alias("criterion"),
+                                       F.lit(m).alias("min_leaf"))
+                              for f in range(folds) for c in CRITERIA for m in MIN_LEAVES])).alias("_k")
+    expanded = train.select("*", cfg).select("*", "_k.*").drop("_k")
+    per_tree = expanded.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+    fit_rows = per_tree.where(F.col("fold") != F.col("cv_fold")).withColumn(
+        "_w", TRE.bootstrap_weight(["tree"], "passenger_id", seed))
+    spec = TRE.TreeSpec(PASSENGER_FEATURES, LABEL, max_depth=max(DEPTHS), min_samples_split=2,
+                        features_per_split=1, seed=seed, criterion_col="criterion", min_leaf_col="min_leaf",
+                        feature_keys=["tree"])
+    nodes = TRE.grow(fit_rows, KEYS, spec, weight="_w")
+    node_probs = nodes.groupBy(*KEYS).applyInPandas(node_variant_probs, NODE_SCHEMA)
+    held = per_tree.where(F.col("fold") == F.col("cv_fold")).select(*KEYS, "passenger_id", LABEL, *PASSENGER_FEATURES)
+    paths = TRE.route_paths(held, nodes, KEYS, PASSENGER_FEATURES, max(DEPTHS))
+    on_path = paths.select(*KEYS, "passenger_id", LABEL, F.explode("path").alias("node")).join(
+        node_probs, on=[*KEYS, "node"])
+    nv = len(VARIANTS)
+    per_tree_probs = on_path.groupBy(*KEYS, "passenger_id", LABEL).agg(
+        F.aggregate(F.collect_list("probs"), F.array_repeat(F.lit(None).cast("double"), nv),
+                    lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, b))).alias("probs"))
+    cfg_keys = ["cv_fold", "criterion", "min_leaf"]
+    per_row = per_tree_probs.groupBy(*cfg_keys, "passenger_id", LABEL).agg(
+        F.collect_list(F.struct("tree", "probs")).alias("_t"))
+    prefix = per_row.select(*cfg_keys, "passenger_id", LABEL, F.explode(F.array(*[
+        F.struct(F.lit(t).alias("n_trees"),
+                 F.transform(_sum_arrays(F.transform(F.filter("_t", _tree_below(t)), lambda x: x["probs"]), nv),
+                             _divide_by(t)).alias("probs"))
+        for t in TREES])).alias("_p")).select(*cfg_keys, "passenger_id", LABEL, "_p.n_trees", "_p.probs")
+    scored = prefix.select(*cfg_keys, "n_trees", "passenger_id", LABEL,
+                           F.posexplode("probs").alias("variant", "probability"))
+    auc = MET.roc_auc(scored.withColumn("_pos", F.col(LABEL) == 1), [*cfg_keys, "n_trees", "variant"],
+                      "probability", "_pos")
+    write_table(auc, f"{out}/fold_auc")
+    means = spark.read.parquet(f"{out}/fold_auc").groupBy("criterion", "min_leaf", "n_trees", "variant").agg(
+        F.avg("auc").alias("cv_auc")).collect()
+    order = {g: i for i, g in enumerate(product(TREES, DEPTHS, MIN_SPLITS, MIN_LEAVES, CRITERIA, ALPHAS))}
+
+    def rank(r):
+        d, s, a = VARIANTS[r["variant"]]
+        return (-(r["cv_auc"] or 0.0), order[(r["n_trees"], d, s, r["min_leaf"], r["criterion"], a)])
+
+    best = min(means, key=rank)
+    depth, split, alpha = VARIANTS[best["variant"]]
+    chosen = {"n_trees": int(best["n_trees"]), "max_depth": depth, "min_split": split, "min_leaf": int(best["min_leaf"]),
+              "criterion": best["criterion"], "alpha": alpha, "cv_auc": float(best["cv_auc"] or 0.0)}
+    write_table(spark.createDataFrame([tuple(chosen.values())],
+                                      "n_trees int, max_depth int, min_split int, min_leaf int, criterion string, "
+                                      "alpha double, cv_auc double"), f"{out}/chosen")
+    # refit on all training rows: the chosen number of trees, grown with the chosen limits, then pruned
+    refit_rows = train.select("*", F.explode(F.sequence(F.lit(0), F.lit(chosen["n_trees"] - 1))).alias("tree")) \
+        .withColumn("_w", TRE.bootstrap_weight(["tree"], "passenger_id", seed))
+    final_spec = TRE.TreeSpec(PASSENGER_FEATURES, LABEL, max_depth=depth, min_samples_split=split,
+                              min_samples_leaf=chosen["min_leaf"], criterion=chosen["criterion"],
+                              features_per_split=1, seed=seed, feature_keys=["tree"])
+    final_nodes = TRE.grow(refit_rows, ["tree"], final_spec, weight="_w")
+    schema = "tree int, node int, probability double"
+
+    def prune(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = {int(r.node): (int(r.depth), float(r.n), float(r.pos), None if pd.isna(r.feature) else int(r.feature))
+                 for r in pdf.itertuples()}
+        leaves = TRE.derived_leaves(nodes, depth, split, alpha, chosen["criterion"])
+        return pd.DataFrame([(int(pdf["tree"].iloc[0]), k, v) for k, v in leaves.items()],
+                            columns=["tree", "node", "probability"])
+
+    leaf_probs = final_nodes.groupBy("tree").applyInPandas(prune, schema)
+    test_rows = test.select("*", F.explode(F.sequence(F.lit(0), F.lit(chosen["n_trees"] - 1))).alias("tree"))
+    test_paths = TRE.route_paths(test_rows, final_nodes, ["tree"], PASSENGER_FEATURES, depth)
+    preds = test_paths.select("tree", "passenger_id", LABEL, F.explode("path").alias("node")).join(
+        leaf_probs, on=["tree", "node"]).groupBy("passenger_id", LABEL).agg(F.avg("probability").alias("probability"))
+    preds = preds.select("passenger_id", LABEL, (F.col("probability") > 0.5).cast("int").alias("predicted"),
+                         "probability")
+    write_table(preds, f"{out}/predictions")
+    result = spark.read.parquet(f"{out}/predictions")
+    g = result.withColumn("_g", F.lit(1))
+    write_table(MET.accuracy(g, ["_g"], LABEL, "predicted"), f"{out}/accuracy")
+    write_table(MET.binary_prf(g, ["_g"], F.lit(1), LABEL, "predicted"), f"{out}/binary_prf")
+    write_table(MET.confusion_matrix(g, ["_g"], LABEL, "predicted"), f"{out}/confusion_matrix")
+    write_table(MET.roc_auc(g.withColumn("_pos", F.col(LABEL) == 1), ["_g"], "probability", "_pos"),
+                f"{out}/test_auc")
+    return result
