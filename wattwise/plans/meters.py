@@ -69,13 +69,13 @@ FROM parsed GROUP BY reading_time
 def ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean hourly series and the quarantine of invalid rows.
 
-    Both tables are replaced as a whole on every run, so a rerun on the same
-    input leaves the same tables.  Returns the two paths.
+    A table already written by an earlier run is left as it is, so a rerun on
+    the same input leaves the same tables.  Returns the two paths.
     """
     clean_path = f"{out_dir.rstrip('/')}/clean_series"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    write_table(R.quarantined_readings(raw), quarantine_path)
-    write_table(R.clean_series(raw), clean_path)
+    write_table(R.quarantined_readings(raw), quarantine_path, mode="ignore")
+    write_table(R.clean_series(raw), clean_path, mode="ignore")
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 

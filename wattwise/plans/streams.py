@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ from wattwise.streaming import readings as ST
 def merge_batches(spark: SparkSession, raw: DataFrame, target_dir: str, batch_by: str = "month") -> CurrentTable:
     """Upsert raw readings into the current meter-hour table in arrival
     batches (calendar months of ``received_at`` by default); batches already
-    committed are skipped, so a stopped run resumes where it left off."""
+    committed are skipped, so a stopped run resumes where it left off.
+
+    The raw rows are parsed once and staged by batch, so each batch reads
+    only its own partition.
+    """
     cur = ST.current_table(spark, target_dir)
     unit = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_by]
-    keyed = raw.withColumn("_batch", F.date_format("received_at", unit))
-    batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
-    valid = R.valid_readings(keyed)
+    staged_path = f"{target_dir.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    staged = R.valid_readings(raw).select(*ST.CURRENT_COLUMNS).withColumn(
+        "_batch", F.date_format("received_at", unit))
+    staged.write.mode("errorifexists").partitionBy("_batch").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    batches = sorted(r[0] for r in staged.select("_batch").distinct().collect())
     for b in batches:
-        cur.merge(valid.where(F.col("_batch") == b).select(*ST.CURRENT_COLUMNS), b)
+        cur.merge(staged.where(F.col("_batch") == b).select(*ST.CURRENT_COLUMNS), b)
     return cur
 
 

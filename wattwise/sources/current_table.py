@@ -3,9 +3,10 @@
 Rows are stored by partition (calendar month of ``time`` by default).  A
 merge rewrites only the partitions its rows touch: for each, it reduces the
 stored rows and the new rows with ``max(struct(order..., row))`` per key and
-writes the result under a new version folder ``v=<version>/_part=<p>``.
-Then one row (version, batch, partitions) is appended to the ``_commits``
-log.  Readers take, for every partition, the newest committed version that
+writes the result under a new, uniquely named version folder.  Then one
+row (version, batch, partitions, folder) is appended to the ``_commits``
+log.  Nothing is ever overwritten: a merge interrupted before its commit
+leaves an unreferenced folder, and its rerun writes a new one.  Readers take, for every partition, the newest committed version that
 wrote it, so a merge becomes visible whole or not at all.  The reduction is
 idempotent and order-free: replaying a batch, or rerunning one interrupted
 before its commit, leaves the same table.
@@ -13,6 +14,7 @@ before its commit, leaves the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +47,7 @@ class CurrentTable:
             latest: dict = {}
             for r in sorted(rows, key=lambda r: r["version"]):
                 for p in r["partitions"]:
-                    latest[p] = r["version"]
+                    latest[p] = r["folder"]
             self._state = (max((r["version"] for r in rows), default=0), {r["batch"] for r in rows}, latest)
         return self._state
 
@@ -57,7 +59,7 @@ class CurrentTable:
 
     def _paths(self, parts) -> list[str]:
         latest = self._load_state()[2]
-        return [f"{self.path}/v={latest[p]}/_part={p}" for p in sorted(parts) if p in latest]
+        return [f"{latest[p]}/_part={p}" for p in sorted(parts) if p in latest]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
         """The current rows, or only those of the named partitions."""
@@ -88,13 +90,15 @@ class CurrentTable:
             old = self.spark.read.parquet(*stored).select(*self.columns)
             combined = rows.unionByName(old.withColumn("_part", self.partition(old)))
         version += 1
+        folder = f"{self.path}/v={version}-{uuid.uuid4().hex}"
         reduced = self.reduce(combined.drop("_part"))
-        reduced.withColumn("_part", self.partition(reduced)).write.mode("overwrite").partitionBy("_part").parquet(
-            f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version, batch, touched)], "version int, batch string, partitions array<string>") \
+        reduced.withColumn("_part", self.partition(reduced)).write.mode("errorifexists").partitionBy("_part") \
+            .parquet(folder)
+        self.spark.createDataFrame([(version, batch, touched, folder)],
+                                   "version int, batch string, partitions array<string>, folder string") \
             .write.mode("append").parquet(f"{self.path}/_commits")
         latest = dict(latest)
         for p in touched:
-            latest[p] = version
+            latest[p] = folder
         self._state = (version, applied | {batch}, latest)
         return version

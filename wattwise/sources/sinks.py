@@ -1,13 +1,17 @@
-"""Writers.  Every write replaces its target as a whole, so a rerun after a
-failure leaves the same table as one clean run."""
+"""Writers.
+
+Writes never replace an existing folder: jobs write into fresh folders, and
+``mode="ignore"`` makes a rerun leave an already written table as it is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    writer = df.write.mode("overwrite").format(fmt)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                mode: str = "errorifexists") -> str:
+    writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
@@ -16,6 +20,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_json(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").json(path)
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    df.write.mode(mode).json(path)
     return path
