@@ -8,7 +8,8 @@ whose size depends on models, features, bins and classes but not on rows --
 from which each model's best stump (largest weighted Gini decrease, as a
 depth-1 decision tree chooses it) is taken.  The weights are then updated
 by one projection driven by the chosen stumps.  Weights are checkpointed
-every few rounds so the plan stays short and a lost executor recomputes
+every two rounds so the plan stays short (planning a long chain of weight
+updates costs more than the write) and a lost executor recomputes
 little.
 
 Round rule: err is the weighted error of the stump; alpha = rate *
@@ -51,7 +52,7 @@ def _lookup(values: dict, key: Column, dtype: str) -> Column:
     return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast(dtype))])[key]
 
 
-def fit(rows: DataFrame, n_classes: int, rates: dict, rounds: int, n_bins: int, checkpoint_every: int = 10) -> list:
+def fit(rows: DataFrame, n_classes: int, rates: dict, rounds: int, n_bins: int, checkpoint_every: int = 2) -> list:
     """Boost every model in ``rows`` (columns model, bins, y); ``rates`` maps
     model -> learning rate.  Returns stumps (model, round, feature, bin,
     left_class, right_class, alpha)."""
