@@ -51,14 +51,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's intermediate tables inside the checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if "://" in root:
-        import uuid
+    """A fresh folder for one job's intermediate tables inside the checkpoint folder.
+
+    A local folder (a plain path or a ``file:`` URI) is created here; on a
+    shared file system a new, uniquely named path is returned and the
+    writers create it.
+    """
+    import uuid
+    from urllib.parse import urlparse
 
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    root = checkpoint_dir(spark)
+    parsed = urlparse(root)
+    if parsed.scheme in ("", "file"):
+        local = parsed.path if parsed.scheme == "file" else root
+        os.makedirs(local, exist_ok=True)
+        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED_ATTR = "_wattwise_shipped"
