@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm import near_duplicates, packing, quality_rules, source_mixing
+from wattwise.llm import near_duplicates, packing, quality_rules, secret_links, source_mixing
 from wattwise.llm.texts import read
 
 
@@ -19,6 +19,23 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return source_mixing.mix_sources(docs, source_mixing.tempered_weights(docs))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the secrets in each document.
+
+    ``base_sha256`` is a checksum of the spans that are always reported;
+    ``spans`` also has the weak candidates that a complementary part supports.
+    """
+    found = secret_links.find_secrets(read(spark, root, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(secret_links.BASE))
+    return found.select(
+        "doc_id",
+        *(of(kind).alias(f"n_{kind}") for kind in secret_links.BASE),
+        F.sha2(secret_links.span_text(base), 256).alias("base_sha256"),
+        secret_links.span_text(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_digests(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids instead of the ids."""
     pieces = packing.token_pieces(docs, packing.default_tokenizer("word_bpe_49k.json"))

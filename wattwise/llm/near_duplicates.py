@@ -169,3 +169,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return signed.join(found, signed["id"] == found["node"], "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document left of each group of near-duplicates.
+
+    One row stays of an id that is repeated; rows without an id all stay.
+    """
+    groups = near_duplicates(docs, id_column, text_column)
+    kept = groups.where(F.col("kept") & F.col(id_column).isNotNull()).select(id_column).distinct()
+    single = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    return single.unionByName(docs.where(F.col(id_column).isNull()))

@@ -78,19 +78,36 @@ def _powers(bits: int) -> np.ndarray:
         return np.multiply.accumulate(np.full(1 << bits, _BASE, dtype=np.uint64))
 
 
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column without nulls, and where each row begins and ends in them."""
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    _, offsets, data = column.buffers()
+    if not len(column):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    ends = np.frombuffer(offsets, dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    raw = np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]] if ends[0] < ends[-1] else np.empty(0, np.uint8)
+    return raw, ends - ends[0]
+
+
+def may_have_long_words(column: pa.Array, size: int) -> np.ndarray:
+    """Whether each row may have a word of at least ``size`` bytes: never false if it has one."""
+    raw, ends = _bytes(pc.fill_null(column, ""))
+    breaks = np.concatenate([[-1], np.flatnonzero(_SPACE[raw]), [len(raw)]])
+    long = np.flatnonzero(np.diff(breaks) > size)
+    counts = np.zeros(len(ends), np.int64)
+    np.add.at(counts, np.searchsorted(ends, breaks[long] + 1, side="right") - 1, 1)
+    np.add.at(counts, np.searchsorted(ends, breaks[long + 1], side="left"), -1)
+    return np.cumsum(counts)[:-1] > 0
+
+
 def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all lower-cased words of a text column, and where each row's words begin.
 
     Row i has the hashes ``bounds[i]`` to ``bounds[i + 1]``.
     """
-    column = pc.fill_null(column, "")
-    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
-    _, offsets, data = column.buffers()
-    ends = np.frombuffer(offsets, dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    if not len(column) or ends[0] == ends[-1]:
+    raw, ends = _bytes(pc.fill_null(column, ""))
+    if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    raw = np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]]
-    ends = ends - ends[0]
     inside = ~_SPACE[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
