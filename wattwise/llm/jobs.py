@@ -9,10 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm import near_duplicates, packing, quality_rules, secret_links, source_mixing
+from wattwise.llm import embedding_links, near_duplicates, packing, page_text, quality_rules, secret_links, source_mixing, text_scoring, token_counts
 from wattwise.llm.texts import read
 
 
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates of each embedding, at a cosine of 0.9 or more, and its group."""
+    return embedding_links.link_embeddings(read(spark, root, "embeddings"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a word-frequency model and under an attention model, both trained on most of the table."""
+    return text_scoring.score_texts(read(spark, root, "documents"), packing.default_tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than 4096 tokens."""
+    return token_counts.count_tokens(read(spark, root, "documents"), packing.default_tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_pages(read(spark, root, "pages"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents repeated and shuffled so that small sources weigh more: each source's share follows its size to the power 0.7."""
     docs = read(spark, root, "documents")

@@ -11,8 +11,8 @@ linked when their sets have a Jaccard similarity of 0.75 or more.
    itself: in a sparse region three common values are enough, in a crowded
    one only the longest prefixes stay near.
 3. Candidates are confirmed on their full sets: first each document against
-   the smallest one of its group of candidates, then every candidate pair
-   that the first links have left in different groups.
+   the smallest one of its group of close candidates, then every candidate
+   pair with a document that the first comparison has not linked.
 
 A pair at the threshold shares three values in at least one tree with a
 probability above 0.9999.
@@ -37,7 +37,8 @@ STEP = 4
 FUNCTIONS = TREES * STEP
 DEPTH = 8
 PREFIX = 3
-NEIGHBOURS = 10
+CLOSE = 6
+NEIGHBOURS = 8
 
 _SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 _ORDER = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -85,12 +86,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most NEIGHBOURS places apart whose first PREFIX values agree, from rows in sorted order."""
-    ids, keys = np.empty(0, np.int64), np.empty((0, PREFIX + 1), np.uint32)
+    """Pairs of rows at most NEIGHBOURS places apart whose first PREFIX values agree, from rows in sorted order.
+
+    ``close`` tells whether the first CLOSE values agree as well.
+    """
+    ids, keys = np.empty(0, np.int64), np.empty((0, CLOSE + 1), np.uint32)
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = np.frombuffer(b"".join(batch.column("values").to_pylist()), np.uint32).reshape(-1, DEPTH)[:, :PREFIX]
+        values = np.frombuffer(b"".join(batch.column("values").to_pylist()), np.uint32).reshape(-1, DEPTH)[:, :CLOSE]
         tree = batch.column("tree").to_numpy().astype(np.uint32)
         seen = len(ids)
         ids = np.concatenate([ids, batch.column("id").to_numpy()])
@@ -98,11 +102,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for k in range(1, NEIGHBOURS + 1):
             later = np.arange(max(seen, k), len(ids))
-            near = later[(keys[later] == keys[later - k]).all(axis=1)]
-            found.append(np.stack([ids[near], ids[near - k]]))
-        pairs = np.concatenate(found, axis=1)
-        pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[1]), pa.array(pairs[0])], names=["a", "b"])
+            same = keys[later] == keys[later - k]
+            near = same[:, : PREFIX + 1].all(axis=1) & (ids[later] != ids[later - k])
+            found.append(np.stack([ids[later], ids[later - k], same.all(axis=1)])[:, near])
+        high, low, close = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.maximum(high, low)), pa.array(np.minimum(high, low)), pa.array(close.astype(bool))], names=["a", "b", "close"]
+        )
         ids, keys = ids[-NEIGHBOURS:], keys[-NEIGHBOURS:]
 
 
@@ -123,6 +129,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where((100 + PERCENT) * common >= PERCENT * sizes).select("a", "b")
 
 
+def _apart(candidates: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidate pairs that links to hubs have not brought together.
+
+    Close candidates share a hub, so they are together if both are linked to it.
+    """
+    close, others = candidates.where("close"), candidates.where("not close")
+    strays = stored(members.join(links.select(F.col("a").alias("id")), "id", "left_anti"), "strays")
+    pairs = [close.join(strays.withColumnRenamed("id", end), end, "left_semi").select("a", "b") for end in ("a", "b")]
+    for end in ("a", "b"):
+        hubs = links.select(F.col("a").alias(end), F.col("b").alias(f"hub_{end}"))
+        others = others.join(hubs, end, "left")
+    differ = others.where(F.coalesce("hub_a", "a") != F.coalesce("hub_b", "b")).select("a", "b")
+    return pairs[0].unionByName(pairs[1]).unionByName(differ).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -148,19 +169,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     values = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring(wide, t * 4 * STEP + 1, F.lit(4 * DEPTH)))
     trees = classes.select("id", F.posexplode(values).alias("tree", "values"))
     ordered = trees.repartitionByRange("tree", "values", "id").sortWithinPartitions("tree", "values", "id")
-    candidates = stored(ordered.mapInArrow(_neighbours, "a long, b long").distinct(), "candidates")
+    pairs = ordered.mapInArrow(_neighbours, "a long, b long, close boolean")
+    candidates = stored(pairs.groupBy("a", "b").agg(F.bool_or("close").alias("close")), "candidates")
 
-    groups = components(candidates)
-    texts = classes.join(groups, classes["id"] == groups["node"]).select("id", "print").distinct()
+    groups = components(candidates.where("close"))
+    members = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = classes.join(members, "id").select("id", "print").distinct()
     sets = stored(known.join(texts, ["id", "print"]).dropDuplicates(["id", "print"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
     hub = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     links = stored(_confirmed(hub, sets), "hub-links")
-    joined = links.withColumnsRenamed({"a": "node", "b": "hub"})
-    apart = candidates
-    for end in ("a", "b"):
-        apart = apart.join(joined.withColumnsRenamed({"node": end, "hub": f"hub_{end}"}), end, "left")
-    apart = apart.where(F.coalesce("hub_a", "a") != F.coalesce("hub_b", "b")).select("a", "b")
-    links = links.unionByName(_confirmed(apart, sets))
+    links = links.unionByName(_confirmed(_apart(candidates, members, links), sets))
 
     same = signed.where("n_shingles > 0 and id is not null").join(classes.select("whole", F.col("id").alias("first")), "whole")
     repeats = same.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))

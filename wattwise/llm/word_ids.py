@@ -24,16 +24,20 @@ _END = "\x01"
 
 
 class KnownWords(dict):
-    """What ``encode`` gives for words.  The new words of a batch are encoded together."""
+    """What ``encode`` gives for words.  The new words of a batch are encoded together.
 
-    def __init__(self, encode: Callable[[list], Iterable]):
-        super().__init__()
-        self.encode = encode
+    ``kept`` words are known from the start and never forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list], Iterable], kept: dict | None = None):
+        super().__init__(kept or {})
+        self.encode, self.kept = encode, kept or {}
 
     def of(self, texts: list[list]) -> list[list]:
         """What each word of each text stands for."""
         if len(self) > WORDS:
             self.clear()
+            self.update(self.kept)
         found = [list(map(self.get, words)) for words in texts]
         new = {w for words, own in zip(texts, found, strict=True) if None in own for w, x in zip(words, own, strict=True) if x is None}
         if not new:
