@@ -16,8 +16,8 @@ CLASSES = 32
 SYMBOLS = CLASSES * CLASSES
 OTHER = SYMBOLS - 1
 SIZE = 32
-WIDTH = 64
-CONTEXT = 8
+WIDTH = 32
+CONTEXT = 6
 BATCH = 32
 #: Exponents are held below this, far above any that training reaches.
 HIGHEST = 60.0
@@ -82,9 +82,9 @@ def _attend(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _by_class(targets: np.ndarray):
     """The rows of each class that occurs among the targets."""
-    of = targets // CLASSES
+    of = (targets // CLASSES).astype(np.uint8)
     order = np.argsort(of, kind="stable")
-    bounds = np.searchsorted(of[order], np.arange(CLASSES + 1))
+    bounds = np.searchsorted(of[order], np.arange(CLASSES + 1, dtype=np.uint8))
     for c in range(CLASSES):
         if bounds[c] < bounds[c + 1]:
             yield c, order[bounds[c] : bounds[c + 1]]

@@ -33,7 +33,7 @@ from wattwise.llm.word_ids import KnownWords, cut
 #: Words whose counts every task holds.
 COMMON = 200_000
 #: The sample to train on has about this many times the cube root of all tokens.
-SAMPLE = 10_000
+SAMPLE = 8_000
 TRAINERS = 2
 #: The step size of each round of training.
 RATES = [0.01, 0.005, 0.002]
