@@ -38,7 +38,7 @@ FUNCTIONS = TREES * STEP
 DEPTH = 8
 PREFIX = 3
 CLOSE = 6
-NEIGHBOURS = 8
+NEIGHBOURS = 6
 
 _SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 _ORDER = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -88,7 +88,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows at most NEIGHBOURS places apart whose first PREFIX values agree, from rows in sorted order.
 
-    ``close`` tells whether the first CLOSE values agree as well.
+    ``close`` tells whether the first CLOSE values agree as well, and ``next``
+    whether the rows of a close pair are adjacent: those pairs alone connect
+    what all close pairs connect.
     """
     ids, keys = np.empty(0, np.int64), np.empty((0, CLOSE + 1), np.uint32)
     for batch in batches:
@@ -104,10 +106,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later = np.arange(max(seen, k), len(ids))
             same = keys[later] == keys[later - k]
             near = same[:, : PREFIX + 1].all(axis=1) & (ids[later] != ids[later - k])
-            found.append(np.stack([ids[later], ids[later - k], same.all(axis=1)])[:, near])
-        high, low, close = np.concatenate(found, axis=1)
+            close = same.all(axis=1)
+            found.append(np.stack([ids[later], ids[later - k], close, close & (k == 1)])[:, near])
+        high, low, close, adjacent = np.concatenate(found, axis=1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.maximum(high, low)), pa.array(np.minimum(high, low)), pa.array(close.astype(bool))], names=["a", "b", "close"]
+            [pa.array(np.maximum(high, low)), pa.array(np.minimum(high, low)), pa.array(close.astype(bool)), pa.array(adjacent.astype(bool))],
+            names=["a", "b", "close", "next"],
         )
         ids, keys = ids[-NEIGHBOURS:], keys[-NEIGHBOURS:]
 
@@ -169,10 +173,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     values = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring(wide, t * 4 * STEP + 1, F.lit(4 * DEPTH)))
     trees = classes.select("id", F.posexplode(values).alias("tree", "values"))
     ordered = trees.repartitionByRange("tree", "values", "id").sortWithinPartitions("tree", "values", "id")
-    pairs = ordered.mapInArrow(_neighbours, "a long, b long, close boolean")
-    candidates = stored(pairs.groupBy("a", "b").agg(F.bool_or("close").alias("close")), "candidates")
+    pairs = ordered.mapInArrow(_neighbours, "a long, b long, close boolean, next boolean")
+    candidates = stored(pairs.groupBy("a", "b").agg(F.bool_or("close").alias("close"), F.bool_or("next").alias("next")), "candidates")
 
-    groups = components(candidates.where("close"))
+    groups = components(candidates.where("next"))
     members = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = classes.join(members, "id").select("id", "print").distinct()
     sets = stored(known.join(texts, ["id", "print"]).dropDuplicates(["id", "print"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
