@@ -18,7 +18,6 @@ TIME_FORMATS = (
     ("slash", "yyyy/M/d H:mm", r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}$"),
     ("iso", "yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
 )
-CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,4 +56,12 @@ def time_form(c: Column | str, formats=TIME_FORMATS) -> Column:
 
 def format_time(c: Column | str) -> Column:
     """Canonical text ``yyyy-MM-dd HH:mm:ss`` (fractions of a second dropped)."""
-    return F.date_format(_col(c), CANONICAL_FORMAT)
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session's time zone."""
+    gap = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    seconds = part("DAY").cast("long") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60
+    return seconds * 1_000_000 + (part("SECOND") * 1_000_000).cast("long")

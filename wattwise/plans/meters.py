@@ -20,12 +20,12 @@ from wattwise.functions.calendar import (
     month_of,
     weekday_of,
 )
-from wattwise.functions.timeparse import format_time, parse_time, time_form
+from wattwise.functions.timeparse import format_time, micros_between, parse_time, time_form
 from wattwise.operators import readings as R
 from wattwise.operators import series as S
 from wattwise.plans.readings_sql import CLEAN_SERIES_CTE, CURRENT_READINGS_CTE, PARSED_READINGS_CTE
 from wattwise.session import work_dir
-from wattwise.sources import read_table, write_table
+from wattwise.sources import read_table, write_once
 
 HOUR_MICROS = 3_600_000_000
 
@@ -69,14 +69,16 @@ FROM parsed GROUP BY reading_time
 def ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean hourly series and the quarantine of invalid rows.
 
-    A table already written by an earlier run is left as it is, so a rerun on
-    the same input leaves the same tables.  Returns the two paths.
+    A table that an earlier run has finished is left as it is, so a rerun on
+    the same input leaves the same tables; one that a stopped run left
+    unfinished is written anew.  Returns the two paths.
     """
     clean_path = f"{out_dir.rstrip('/')}/clean_series"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    write_table(R.quarantined_readings(raw), quarantine_path, mode="ignore")
-    write_table(R.clean_series(raw), clean_path, mode="ignore")
-    return {"clean": clean_path, "quarantine": quarantine_path}
+    return {
+        "quarantine": write_once(R.quarantined_readings(raw), quarantine_path),
+        "clean": write_once(R.clean_series(raw), clean_path),
+    }
 
 
 def ingest_meter_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +159,7 @@ def late_readings(spark: SparkSession, root: str, threshold_hours: float = 24.0)
     their hour ended, their share and the worst delay in hours."""
     readings = meter_readings(spark, root).dropDuplicates(["reading_id"])
     valid = R.valid_readings(readings)
-    delay = F.expr("timestampdiff(MICROSECOND, time + INTERVAL 1 HOUR, received_at)") / F.lit(float(HOUR_MICROS))
+    delay = (micros_between("time", "received_at") - HOUR_MICROS) / F.lit(float(HOUR_MICROS))
     return (
         valid.withColumn("_delay", delay)
         .groupBy("zone_id")
@@ -211,7 +213,7 @@ def meter_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(valid, F.col("time"))).alias("last_time"),
         F.count_distinct(F.when(valid, F.col("time"))).alias("valid_hours"),
     )
-    span = F.expr("timestampdiff(HOUR, first_time, last_time)") + 1
+    span = F.floor(micros_between("first_time", "last_time") / HOUR_MICROS) + 1
     return summary.select(
         "meter_id",
         "zone_id",
@@ -254,7 +256,7 @@ def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     hours = R.valid_readings(meter_readings(spark, root)).select("meter_id", "time").distinct()
     w = Window.partitionBy("meter_id").orderBy("time")
     prev = F.lag("time").over(w)
-    step = F.expr("timestampdiff(HOUR, _prev, time)")
+    step = F.floor(micros_between("_prev", "time") / HOUR_MICROS)
     return (
         hours.withColumn("_prev", prev)
         .where(F.col("_prev").isNotNull())

@@ -273,19 +273,21 @@ def score_ovr_auc(spark: SparkSession, root: str) -> DataFrame:
         *RUN, "class", F.try_element_at("probability", F.col("_i") + 1).alias("score"),
         (F.col("label") == F.col("class")).alias("is_pos"),
     )
-    auc = MET.roc_auc(per_class, [*RUN, "class"], "score", "is_pos").where(F.col("auc").isNotNull())
+    auc = MET.roc_auc(per_class, [*RUN, "class"], "score", "is_pos")
+    support = F.sum(F.when(F.col("auc").isNotNull(), F.col("positives")))
     return auc.groupBy(*RUN).agg(
-        F.count(F.lit(1)).alias("classes"),
+        F.count("auc").alias("classes"),
         F.avg("auc").alias("auc_macro"),
-        (F.sum(F.col("auc") * F.col("positives")) / F.sum("positives")).alias("auc_weighted"),
+        F.try_divide(F.sum(F.col("auc") * F.col("positives")), support).alias("auc_weighted"),
     )
 
 
 SCORE_OVR_AUC_SQL = f"""
 WITH {_sql_classes()},
 {_auc_sql("SELECT s.task, run_id, cls, probability[idx] AS score, CASE WHEN label = cls THEN 1 ELSE 0 END AS pos FROM class_scores s JOIN classes c ON c.task = s.task", "task, run_id, cls")}
-SELECT task, run_id, count(*) AS classes, avg(auc) AS auc_macro, sum(auc * positives) / sum(positives) AS auc_weighted
-FROM auc WHERE auc IS NOT NULL GROUP BY ALL
+SELECT task, run_id, count(auc) AS classes, avg(auc) AS auc_macro,
+  sum(auc * positives) / sum(positives) FILTER (auc IS NOT NULL) AS auc_weighted
+FROM auc GROUP BY ALL
 """
 
 

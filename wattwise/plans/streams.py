@@ -19,8 +19,9 @@ from wattwise.streaming import readings as ST
 
 def merge_batches(spark: SparkSession, raw: DataFrame, target_dir: str, batch_by: str = "month") -> CurrentTable:
     """Upsert raw readings into the current meter-hour table in arrival
-    batches (calendar months of ``received_at`` by default); batches already
-    committed are skipped, so a stopped run resumes where it left off.
+    batches (calendar months of ``received_at`` by default).  A batch is named
+    by its rows: one that is committed already is skipped, so a stopped run
+    resumes where it left off, and new rows for a known month are merged.
 
     The raw rows are parsed once and staged by batch, so each batch reads
     only its own partition.
@@ -32,9 +33,11 @@ def merge_batches(spark: SparkSession, raw: DataFrame, target_dir: str, batch_by
         "_batch", F.date_format("received_at", unit))
     staged.write.mode("errorifexists").partitionBy("_batch").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    batches = sorted(r[0] for r in staged.select("_batch").distinct().collect())
+    content = F.sum(F.xxhash64(*ST.CURRENT_COLUMNS).cast("decimal(38,0)"))
+    batches = staged.groupBy("_batch").agg(F.count("*").alias("n"), content.alias("content")).orderBy("_batch").collect()
     for b in batches:
-        cur.merge(staged.where(F.col("_batch") == b).select(*ST.CURRENT_COLUMNS), b)
+        rows = staged.where(F.col("_batch").eqNullSafe(F.lit(b["_batch"])))
+        cur.merge(rows.select(*ST.CURRENT_COLUMNS), f"{b['_batch']}-{b['n']}-{b['content']}")
     return cur
 
 
@@ -69,17 +72,15 @@ def stream_forecast_scoring(spark: SparkSession, root: str, cutoff: str = DEFAUL
     out = work_dir(spark, "stream-scoring")
     preds = CurrentTable(spark, f"{out}/predictions", ["zone_id", "time"], ["_version"],
                          ["zone_id", "time", "y_true", "y_pred", "_version"])
-    version = {"n": 0}
 
     def rescore(touched: DataFrame, batch_id: str) -> None:
-        version["n"] += 1
         totals = ST.read_zone_load(spark, out)
         zones = touched.select("zone_id").distinct()
         feats = zone_features(totals.join(zones, on="zone_id", how="left_semi")).where(
             F.col("time") >= F.lit(cutoff).cast("timestamp_ntz"))
         scored = score_with_models(feats, models).join(
             feats.select("zone_id", "time", F.col(TARGET).alias("y_true")), on=["zone_id", "time"])
-        preds.merge(scored.withColumn("_version", F.lit(version["n"])), batch_id)
+        preds.merge(scored.withColumn("_version", F.lit(preds.committed_version() + 1)), batch_id)
 
     ST.zone_load_stream(spark, ST.source_path(root, "meter_readings"), out, on_zone_change=rescore)
     final = preds.read()

@@ -134,13 +134,9 @@ FROM passengers
 
 
 def passenger_sex_dummies(spark: SparkSession, root: str) -> DataFrame:
-    """Male indicator from sex after trimming and lower-casing (first level dropped)."""
-    df = passengers(spark, root)
-    enc = TR.DummyEncoder("sex", drop_first=True).fit(df)
-    out = enc.transform(df.select("passenger_id", "pclass", "age", "sex", "survived"))
-    if "sex_male" not in out.columns:
-        out = out.withColumn("sex_male", F.lit(0))
-    return out.select("passenger_id", "pclass", "age", F.col("sex_male").cast("int").alias("sex_male"), "survived")
+    """Male indicator from sex after trimming and lower-casing, whichever values occur."""
+    male = F.coalesce((TR.normalized_text("sex") == F.lit("male")).cast("int"), F.lit(0))
+    return passengers(spark, root).select("passenger_id", "pclass", "age", male.alias("sex_male"), "survived")
 
 
 PASSENGER_SEX_DUMMIES_SQL = """

@@ -33,8 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The folder named by ``spark.checkpoint.dir`` (a shared file system on a
-    cluster) is used when set.  Only when it is unset, as in a local test
-    session, a fresh folder is made under the system temporary directory.
+    cluster) is used when set.  A local session without it gets a fresh folder
+    under the system temporary directory; on a cluster that would be another
+    folder on every machine, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             configured = None
+    if not configured and not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wattwise-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -20,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.sources.sinks import path_exists
+
 
 def month_of_time(df: DataFrame) -> Column:
     return F.date_format(F.col("time"), "yyyy-MM")
@@ -40,10 +42,9 @@ class CurrentTable:
         # The commit log (one row per merge) is read once; afterwards this
         # writer keeps its copy current.
         if self._state is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.path}/_commits").collect()
-            except Exception:
-                rows = []
+            # Only a log that does not exist means no commits; a log that cannot be read stops the job.
+            log = f"{self.path}/_commits"
+            rows = self.spark.read.parquet(log).collect() if path_exists(self.spark, log) else []
             latest: dict = {}
             for r in sorted(rows, key=lambda r: r["version"]):
                 for p in r["partitions"]:

@@ -1,12 +1,41 @@
 """Writers.
 
 Writes never replace an existing folder: jobs write into fresh folders, and
-``mode="ignore"`` makes a rerun leave an already written table as it is.
+``write_once`` makes a rerun leave a finished table as it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of a path, and the path itself, as Spark sees them."""
+    held = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return held.getFileSystem(spark._jsc.hadoopConfiguration()), held
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, held = _folder(spark, path)
+    return files.exists(held)
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write a table below ``path`` unless a finished one is there; return the finished table's folder.
+
+    Every attempt has a folder of its own.  Spark marks it when the write is
+    complete, so what a stopped attempt left is never taken for the table.
+    """
+    files, held = _folder(df.sparkSession, path)
+    if files.exists(held):
+        for attempt in sorted(f"{path}/{x.getPath().getName()}" for x in files.listStatus(held) if x.isDirectory()):
+            if path_exists(df.sparkSession, f"{attempt}/_SUCCESS"):
+                return attempt
+    attempt = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    return attempt
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",

@@ -43,10 +43,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``root``; known raw tables use their explicit schema."""
     schema = schema or SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if schema is None:
+        return spark.read.parquet(path)
+    check_columns(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def check_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if a table lacks a column of its schema: a renamed one would otherwise read as null."""
+    missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str | None = None) -> DataFrame:

@@ -38,33 +38,22 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def ingest_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None,
-                  dedupe_delay: str = "7 days") -> dict:
+def ingest_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> dict:
     """Validate, quarantine and append clean readings, once per reading id.
 
-    Redeliveries carry the same arrival time as the first delivery, so a
-    watermark on arrival time bounds the deduplication state; rows are never
-    dropped for lateness (the watermark only ages out seen reading ids).
+    Files may land in any order and a row may come at any time, so there is no
+    watermark: the state keeps every reading id seen, one number each.
     Runs until the source is drained and returns the output paths.
     """
     out = out_dir.rstrip("/")
     raw = read_stream(spark, source, files_per_trigger).withColumn("time", R.parse_time_col())
     valid = R.load_is_valid() & F.col("time").isNotNull()
-    # Watermarks need a zoned timestamp; the arrival time is converted for
-    # event-time bookkeeping only and the original column is written.
-    raw = raw.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    clean = (
-        raw.where(valid)
-        .withWatermark("_arrival", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .select(*CLEAN_COLUMNS)
-    )
+    clean = raw.where(valid).dropDuplicates(["reading_id"]).select(*CLEAN_COLUMNS)
     bad = (
         raw.where(~valid | F.col("time").isNull())
         .withColumn("reason", R.invalid_reason("time"))
-        .withWatermark("_arrival", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("time", "_arrival")
+        .dropDuplicates(["reading_id"])
+        .drop("time")
     )
     queries = [
         clean.writeStream.format("parquet").option("path", f"{out}/clean")
@@ -90,11 +79,13 @@ def zone_table(spark: SparkSession, out_dir: str) -> CurrentTable:
 def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: str, out_dir: str,
                    on_zone_change=None) -> None:
     """Merge one batch of raw readings into the current meter-hour table and
-    revise the zone hours it touches."""
+    revise the zone hours it touches.
+
+    Each step skips a batch that it has committed before, so a batch stopped
+    between two steps is finished when it is replayed.
+    """
     cur = current_table(spark, out_dir)
     zones = zone_table(spark, out_dir)
-    if batch_id in zones.applied_batches():
-        return
     valid = R.valid_readings(batch).select(*CURRENT_COLUMNS).checkpoint()
     cur.merge(valid, batch_id)
     touched = valid.select("zone_id", "time").distinct()
