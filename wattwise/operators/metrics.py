@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 from wattwise.operators.ordered import prefix_sums, range_bucket, range_bucket_col
 
 
+def fold_mean(score: str) -> Column:
+    """Mean of a score over the folds of one setting, added in ascending order.
+
+    Settings with equal scores get exactly equal means, whatever order their
+    rows arrive in, so a search can break ties by its own rule.
+    """
+    held = F.sort_array(F.collect_list(score))
+    return F.try_divide(F.aggregate(held, F.lit(0.0), lambda total, x: total + x), F.size(held))
+
+
 def _div0(a: Column, b: Column) -> Column:
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 

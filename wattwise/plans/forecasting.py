@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattwise.operators.explore import regression_metrics
+from wattwise.operators.metrics import fold_mean
 from wattwise.operators.newton_trees import NewtonRegressor
 from wattwise.operators.series import FEATURES, require_columns
 from wattwise.plans.zones import DEFAULT_CUTOFF, future_features, zone_features, zone_totals
@@ -209,7 +210,7 @@ def choose_best(scores: DataFrame) -> DataFrame:
     key = F.concat_ws("|", F.col("n_estimators").cast("string"), F.col("learning_rate").cast("string"),
                       F.col("subsample").cast("string"), F.col("max_depth").cast("string"))
     means = scores.groupBy("zone_id", "n_estimators", "learning_rate", "max_depth", "subsample").agg(
-        F.avg("rmse").alias("cv_rmse")
+        fold_mean("rmse").alias("cv_rmse")
     ).withColumn("_order", order[key])
     w = Window.partitionBy("zone_id").orderBy("cv_rmse", "_order")
     return means.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk", "_order")

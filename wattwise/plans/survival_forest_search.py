@@ -107,7 +107,7 @@ def survival_forest_classifier(spark: SparkSession, root: str, test_fraction: fl
                       "probability", "_pos")
     write_table(auc, f"{out}/fold_auc")
     means = spark.read.parquet(f"{out}/fold_auc").groupBy("criterion", "min_leaf", "n_trees", "variant").agg(
-        F.avg("auc").alias("cv_auc")).collect()
+        MET.fold_mean("auc").alias("cv_auc")).collect()
     order = {g: i for i, g in enumerate(product(TREES, DEPTHS, MIN_SPLITS, MIN_LEAVES, CRITERIA, ALPHAS))}
 
     def rank(r):

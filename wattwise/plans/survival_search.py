@@ -88,7 +88,7 @@ def survival_tree_classifier(spark: SparkSession, root: str, test_fraction: floa
     setting = ["max_depth", "min_split", "min_leaf", "criterion", "alpha"]
     auc = MET.roc_auc(scored.withColumn("_pos", F.col(LABEL) == 1), ["cv_fold", *setting], "probability", "_pos")
     write_table(auc, f"{out}/fold_auc")
-    means = spark.read.parquet(f"{out}/fold_auc").groupBy(*setting).agg(F.avg("auc").alias("cv_auc")).collect()
+    means = spark.read.parquet(f"{out}/fold_auc").groupBy(*setting).agg(MET.fold_mean("auc").alias("cv_auc")).collect()
     index = grid_index()
     best = min(means, key=lambda r: (-(r["cv_auc"] or 0.0),
                                       index[(r["max_depth"], r["min_split"], r["min_leaf"], r["criterion"], r["alpha"])]))
