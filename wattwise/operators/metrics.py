@@ -162,16 +162,21 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str, is_positive: str, bu
     """Exact ROC AUC per evaluation: the share of (positive, negative) pairs in
     which the positive scores higher, ties counting one half.
 
+    Returns positives, negatives and auc (null when either count is 0).
+    """
+    pos = F.col(is_positive).cast("int")
+    return roc_auc_of_counts(df.select(*keys, score, pos.alias("pos"), (1 - pos).alias("neg")), keys, score, buckets)
+
+
+def roc_auc_of_counts(df: DataFrame, keys: Sequence[str], score: str, buckets: int = 1024) -> DataFrame:
+    """``roc_auc`` of rows that stand for ``pos`` positive and ``neg`` negative ones.
+
     Rows are first reduced to one row per distinct score; the count of
     negatives below each score is then a running sum split into score-range
     buckets (see ``prefix_sums``), so no evaluation is sorted in one task.
-    Returns positives, negatives and auc (null when either count is 0).
     """
     keys = list(keys)
-    pos = F.col(is_positive).cast("int")
-    per_score = df.groupBy(*keys, score).agg(
-        F.sum(pos).cast("long").alias("pos"), F.sum(F.lit(1) - pos).cast("long").alias("neg")
-    )
+    per_score = df.groupBy(*keys, score).agg(F.sum("pos").cast("long").alias("pos"), F.sum("neg").cast("long").alias("neg"))
     ranged = range_bucket(per_score, keys, score, buckets)
     summed = prefix_sums(ranged, keys, range_bucket_col(score, buckets), [score], ["neg"])
     contrib = F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)

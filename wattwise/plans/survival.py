@@ -68,12 +68,13 @@ FROM g WHERE gain > 1e-12 ORDER BY gain DESC, f, threshold LIMIT 1
 def survival_tree_fit(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
     """One Gini tree on all passengers; every passenger with its leaf and the
     leaf's survival share."""
-    rows = passenger_rows(spark, root).withColumn("_t", F.lit(0))
-    spec = TR.TreeSpec(PASSENGER_FEATURES, LABEL, max_depth=max_depth)
-    nodes = TR.grow(rows, ["_t"], spec)
-    leaves = TR.leaf_of(rows, nodes, ["_t"], PASSENGER_FEATURES, max_depth)
-    probs = TR.leaf_probability(nodes).select("_t", "node", "probability")
-    return leaves.join(probs, on=["_t", "node"]).select(
+    rows = passenger_rows(spark, root)
+    cells = TR.combined(rows, [], PASSENGER_FEATURES, LABEL).withColumn("tree", F.lit(0)).checkpoint()
+    nodes = TR.grow_combined(cells, ["tree"], TR.TreeSpec(PASSENGER_FEATURES, LABEL, max_depth=max_depth))
+    leaves = TR.leaf_of(cells, nodes, ["tree"], PASSENGER_FEATURES, max_depth).select("tree", "node", *PASSENGER_FEATURES)
+    shares = nodes.select("tree", "node", (F.col("pos") / F.col("n")).alias("probability"))
+    scored = leaves.join(shares, on=["tree", "node"]).checkpoint()
+    return TR.with_cell_values(rows, scored, PASSENGER_FEATURES).select(
         "passenger_id", LABEL, F.col("node").cast("int").alias("leaf"), "probability",
         (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
@@ -82,70 +83,39 @@ def survival_forest_fit(spark: SparkSession, root: str, n_trees: int = 100, max_
                         seed: int = 42) -> DataFrame:
     """A bootstrap forest with one random candidate feature per split; the
     probability is the mean of the trees' leaf survival shares."""
+    ship_package(spark)
     rows = passenger_rows(spark, root)
-    per_tree = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    sample = per_tree.withColumn("_w", TR.bootstrap_weight(["tree"], "passenger_id", seed))
+    cells = TR.combined(rows, [], PASSENGER_FEATURES, LABEL).checkpoint()
+    sample = TR.bootstrap(cells, [], PASSENGER_FEATURES, n_trees, seed)
     spec = TR.TreeSpec(PASSENGER_FEATURES, LABEL, max_depth=max_depth, features_per_split=1, seed=seed)
-    nodes = TR.grow(sample, ["tree"], spec, weight="_w")
+    nodes = TR.grow_combined(sample, ["tree"], spec)
+    per_tree = cells.select(*PASSENGER_FEATURES, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     leaves = TR.leaf_of(per_tree, nodes, ["tree"], PASSENGER_FEATURES, max_depth)
-    probs = TR.leaf_probability(nodes).select("tree", "node", "probability")
-    scored = leaves.join(F.broadcast(probs), on=["tree", "node"]).groupBy("passenger_id", LABEL).agg(
-        F.avg("probability").alias("probability"))
-    return scored.select("passenger_id", LABEL, "probability",
-                         (F.col("probability") > 0.5).cast("int").alias("predicted"))
+    shares = nodes.select("tree", "node", (F.col("pos") / F.col("n")).alias("share"))
+    scored = leaves.join(shares, on=["tree", "node"]).groupBy(*PASSENGER_FEATURES).agg(F.avg("share").alias("probability"))
+    return TR.with_cell_values(rows, scored.checkpoint(), PASSENGER_FEATURES).select(
+        "passenger_id", LABEL, "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
 PRUNE_SCHEMA = "step int, ccp_alpha double, pruned_node int, leaves int, impurity double"
 
 
 def prune_path(nodes_pdf: pd.DataFrame) -> pd.DataFrame:
-    """Weakest-link pruning of one tree (Breiman et al., 1984).
+    """The steps of weakest-link pruning of one Gini tree; step 0 is the full tree.
 
-    R(t) is the Gini impurity of node t weighted by its share of the root's
-    rows.  Repeatedly collapse the internal node with the smallest
-    (R(t) - R(T_t)) / (leaves(T_t) - 1); its value is the alpha at which the
-    subtree goes.  Step 0 is the full tree.
+    ``ccp_alpha`` is the smallest alpha at which ``pruned_node`` has collapsed;
+    ``leaves`` and ``impurity`` describe what is left.
     """
-    nd = {int(r.node): r for r in nodes_pdf.itertuples()}
-    total = nd[0].n
-    risk = {k: (r.n / total) * (1 - (r.pos / r.n) ** 2 - (1 - r.pos / r.n) ** 2) for k, r in nd.items()}
-    internal = {k for k, r in nd.items() if pd.notna(r.feature)}
-
-    def leaves_under(k):
-        if k not in internal:
-            return [k]
-        return leaves_under(2 * k + 1) + leaves_under(2 * k + 2)
-
-    out = []
-    lv = leaves_under(0)
-    out.append((0, 0.0, None, len(lv), sum(risk[x] for x in lv)))
-    alpha, step = 0.0, 0
-    while internal:
-        best = None
-        for k in sorted(internal):
-            lk = leaves_under(k)
-            g = (risk[k] - sum(risk[x] for x in lk)) / (len(lk) - 1)
-            if best is None or g < best[0] - 1e-15:
-                best = (g, k)
-        g, k = best
-        alpha = max(alpha, g)
-        for x in list(internal):
-            if x == k or _is_descendant(x, k):
-                internal.discard(x)
-        step += 1
-        lv = leaves_under(0)
-        out.append((step, alpha, k, len(lv), sum(risk[x] for x in lv)))
+    nodes = TR.node_table(nodes_pdf)
+    internal = {k for k, x in nodes.items() if x.split}
+    out, alpha, pruned = [], 0.0, None
+    for link, node, leaves, impurity in TR.weakest_links(nodes, internal, "gini"):
+        out.append((len(out), alpha, pruned, leaves, impurity))
+        alpha, pruned = max(alpha, link), node
+    out.append((len(out), alpha, pruned, 1, TR.node_impurity(nodes[0].n, nodes[0].pos, "gini")))
     return pd.DataFrame(out, columns=["step", "ccp_alpha", "pruned_node", "leaves", "impurity"])
 
 
-def _is_descendant(x: int, k: int) -> bool:
-    while x > k:
-        x = (x - 1) // 2
-        if x == k:
-            return True
-    return False
-
-
 def survival_tree_prune_path(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
     """Alphas at which the subtrees of a depth-limited Gini tree collapse.
 
