@@ -24,15 +24,17 @@ LEAF = -1
 
 
 def feature_cuts(X: np.ndarray, max_bins: int = 256) -> list[np.ndarray]:
+    """Thresholds of each feature: midpoints between a quantile's value and the next larger value.
+
+    Values that fill a bin or more each get a bin of their own.
+    """
     cuts = []
     for j in range(X.shape[1]):
         u = np.unique(X[:, j])
-        if len(u) <= max_bins:
-            c = (u[:-1] + u[1:]) / 2.0
-        else:
-            q = np.quantile(X[:, j], np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
-            c = np.unique(q)
-        cuts.append(c.astype(float))
+        q = np.quantile(X[:, j], np.linspace(0.0, 1.0, max_bins + 1)[1:-1], method="inverted_cdf") if len(u) else u
+        at = np.unique(np.searchsorted(u, q))
+        at = at[at < len(u) - 1]
+        cuts.append((u[at] + u[at + 1]) / 2.0)
     return cuts
 
 

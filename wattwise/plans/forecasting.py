@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from wattwise.operators.explore import regression_metrics
 from wattwise.operators.metrics import fold_mean
+from wattwise.operators.joins import broadcast_if_small
 from wattwise.operators.newton_trees import NewtonRegressor
 from wattwise.operators.series import FEATURES, require_columns
 from wattwise.plans.zones import DEFAULT_CUTOFF, future_features, zone_features, zone_totals
@@ -219,7 +220,7 @@ def choose_best(scores: DataFrame) -> DataFrame:
 def refit_best(train: DataFrame, best: DataFrame) -> DataFrame:
     """Refit each zone's chosen setting on all its training rows; returns nodes."""
     params = best.select("zone_id", "n_estimators", "learning_rate", "max_depth", "subsample")
-    joined = train.join(F.broadcast(params), on="zone_id")
+    joined = train.join(broadcast_if_small(params, 1_000_000), on="zone_id")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         X, y = _xy(pdf)

@@ -60,10 +60,8 @@ def class_probability_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per score and class with that class's probability."""
     df = class_scores(spark, root)
     return (
-        df.select("score_id", "task", "run_id", "label", "prediction", "task",
+        df.select("score_id", "task", "run_id", "label", "prediction",
                   F.posexplode("probability").alias("_i", "probability"))
-        .drop("task")
-        .join(df.select("score_id", "task"), on="score_id")
         .withColumn("class", F.try_element_at(_classes_of(F.col("task")), F.col("_i") + 1))
         .where(F.col("class").isNotNull())
         .select("score_id", "task", "run_id", "label", "prediction", F.col("class").cast("int").alias("class"),

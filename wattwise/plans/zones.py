@@ -12,7 +12,8 @@ from wattwise.operators import readings as R
 from wattwise.operators import series as S
 from wattwise.plans.meters import REGRESSION_METRICS_SELECT, meter_readings
 from wattwise.plans.readings_sql import ZONE_FEATURES_CTE, ZONE_TOTALS_CTE
-from wattwise.sources import read_table
+from wattwise.session import work_dir
+from wattwise.sources import read_table, write_table
 
 DEFAULT_CUTOFF = "2025-10-01 00:00:00"
 ZONE_KEYS = ["zone_id"]
@@ -48,14 +49,10 @@ ZONE_FORECAST_FEATURES_SQL = f"WITH {ZONE_FEATURES_CTE} SELECT * FROM zone_featu
 def future_features(totals: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Features of hours at or after ``cutoff`` with the history visible.
 
-    The series is split at the cutoff and put back together before the
-    windows run, and only then filtered: filtering first would cut the
-    history the lags and rolling frames need.
+    The windows run over the whole series, which is only then filtered:
+    filtering first would cut the history the lags and rolling frames need.
     """
-    history, future = S.split_at(totals.select("zone_id", "time", "total_load"), "time", cutoff)
-    whole = S.with_history(history, future)
-    feats = zone_features(whole)
-    return feats.where(F.col("time") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return zone_features(totals).where(F.col("time") >= F.lit(cutoff).cast("timestamp_ntz"))
 
 
 def zone_future_features(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -220,8 +217,10 @@ def zone_load_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explore_zone_series(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
-    """The five exploratory views of each zone's load as one long table."""
-    totals = zone_totals(spark, root)
+    """The five exploratory views of each zone's load, written as one long table."""
+    out_dir = work_dir(spark, "zone-views")
+    write_table(zone_totals(spark, root), f"{out_dir}/totals")
+    totals = spark.read.parquet(f"{out_dir}/totals")
     S.require_columns(totals, "time", "total_load")
     d = E.describe(totals, "total_load", ZONE_KEYS)
     stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -243,7 +242,8 @@ def explore_zone_series(spark: SparkSession, root: str, bins: int = 50) -> DataF
     out = views[0]
     for v in views[1:]:
         out = out.unionByName(v)
-    return out
+    write_table(out, f"{out_dir}/views")
+    return spark.read.parquet(f"{out_dir}/views")
 
 
 EXPLORE_ZONE_SERIES_SQL = f"""
