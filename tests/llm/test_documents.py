@@ -67,6 +67,23 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(group))
 
 
+def test_copies_meet_an_original_with_the_largest_id(spark):
+    """Made-up copies, each edited on its own: like the original, but not like each other."""
+    draw = random.Random(6)
+    original = [f"w{i}" for i in range(300)]
+    copies = []
+    for k in range(1200):
+        copy = list(original)
+        for place in range(4, 290, 36):
+            copy[place + draw.randrange(32)] = f"edit{k}x{place}"
+        copies.append(copy)
+    texts = [" ".join(words) for words in [*copies, original]]
+    whole, one, other = shingles(texts[-1]), shingles(texts[0]), shingles(texts[1])
+    assert all(len(whole & s) >= 0.75 * len(whole | s) for s in map(shingles, texts)) and len(one & other) < 0.75 * len(one | other)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near.near_duplicates(df).collect()} == {0}
+
+
 def test_token_counts_match_the_library(spark, texts):
     import sentencepiece
 

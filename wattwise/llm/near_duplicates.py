@@ -13,6 +13,10 @@ linked when their sets have a Jaccard similarity of 0.75 or more.
 3. Candidates are confirmed on their full sets: first each document against
    the smallest one of its group of close candidates, then every candidate
    pair with a document that the first comparison has not linked.
+4. In a crowded region a document has more rows with its prefix than
+   neighbours.  There each document is compared with the one that has the most
+   links, and then every document still apart from the largest group with all
+   others.  This last search is dealt out in tiles of bounded size.
 
 A pair at the threshold shares three values in at least one tree with a
 probability above 0.9999.
@@ -39,6 +43,8 @@ DEPTH = 8
 PREFIX = 3
 CLOSE = 6
 NEIGHBOURS = 6
+#: Shingles on one side of a tile, on average.
+TILE = 300_000
 
 _SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 _ORDER = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -148,6 +154,68 @@ def _apart(candidates: DataFrame, members: DataFrame, links: DataFrame) -> DataF
     return pairs[0].unionByName(pairs[1]).unionByName(differ).distinct()
 
 
+def _crowded(classes: DataFrame) -> DataFrame:
+    """The documents of each ``run``, rows of a tree with the same first PREFIX values, that is longer than the neighbours reach."""
+    key = lambda t: F.xxhash64(t, F.substring("signature", t * 4 * STEP + 1, F.lit(4 * PREFIX)))
+    runs = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), key)).alias("run"))
+    return runs.join(runs.groupBy("run").count().where(F.col("count") > NEIGHBOURS + 1).select("run"), "run")
+
+
+def _hub_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document of a run with the one that has the most links."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    hubs = crowded.join(degrees, "id").groupBy("run").agg(F.max(F.struct("degree", "id"))["id"].alias("b"))
+    pairs = crowded.withColumnRenamed("id", "a").join(hubs, "run").where("a <> b").select("a", "b").distinct()
+    return pairs.join(links.select("a", "b").union(links.select("b", "a")), ["a", "b"], "left_anti")
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """Links from each stray of a tile to one similar document of every other group."""
+    tile = tile.combine_chunks()
+    held = tile.column("shingles").combine_chunks()
+    sizes = np.diff(held.offsets.to_numpy())
+    values, place = np.unique(held.flatten().to_numpy(), return_inverse=True)
+    starts = np.append(0, np.cumsum(sizes))
+    left = tile.column("stray").to_numpy()
+    ids, groups = tile.column("id").to_numpy(), tile.column("component").to_numpy()
+    others = np.flatnonzero(~left)
+    theirs, begins = place[np.repeat(~left, sizes)], np.append(0, np.cumsum(sizes[others]))[:-1]
+    marks, found = np.zeros(len(values), bool), [np.empty((2, 0), np.int64)]
+    for i in np.flatnonzero(left) if len(others) else ():
+        own = place[starts[i] : starts[i + 1]]
+        marks[own] = True
+        common = np.add.reduceat(marks[theirs], begins, dtype=np.int64)
+        marks[own] = False
+        like = others[((100 + PERCENT) * common >= PERCENT * (sizes[i] + sizes[others])) & (groups[others] != groups[i])]
+        reached = ids[like[np.unique(groups[like], return_index=True)[1]]]
+        found.append(np.stack([np.full(len(reached), ids[i]), reached]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _stray_links(crowded: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of a run that are in different groups so far.
+
+    Strays are outside the largest group of their run.  Each is compared with
+    all documents of the run, so no pair of two groups is left out.
+    """
+    labels = components(links).withColumnRenamed("node", "id")
+    sizes = sets.select("id", F.size("shingles").alias("size"))
+    rows = crowded.join(sizes, "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = stored(rows, "crowded-groups")
+    groups = rows.groupBy("run", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    runs = groups.groupBy("run").agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("groups"))
+    tiles = lambda size: F.ceil(size / TILE).cast("int")
+    runs = runs.where("groups > 1").select("run", F.col("main.component").alias("main"), tiles(F.col("size")).alias("across"), tiles(F.col("size") - F.col("main.size")).alias("down"))
+    rows = rows.join(runs, "run")
+    salt = lambda n: F.pmod(F.xxhash64("id", "run"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    right = rows.select("run", "id", "component", F.lit(False).alias("stray"), salt("across").alias("column"), every("down").alias("row"))
+    left = rows.where("component <> main").select("run", "id", "component", F.lit(True).alias("stray"), every("across").alias("column"), salt("down").alias("row"))
+    dealt = left.unionByName(right).join(sets, "id")
+    return dealt.groupBy("run", "column", "row").applyInArrow(_tile_links, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -177,12 +245,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = stored(pairs.groupBy("a", "b").agg(F.bool_or("close").alias("close"), F.bool_or("next").alias("next")), "candidates")
 
     groups = components(candidates.where("next"))
-    members = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    crowded = stored(_crowded(classes), "crowded")
+    members = candidates.select(F.explode(F.array("a", "b")).alias("id"))
+    members = members.unionByName(crowded.select("id")).distinct()
     texts = classes.join(members, "id").select("id", "print").distinct()
     sets = stored(known.join(texts, ["id", "print"]).dropDuplicates(["id", "print"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
     hub = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     links = stored(_confirmed(hub, sets), "hub-links")
-    links = links.unionByName(_confirmed(_apart(candidates, members, links), sets))
+    links = stored(links.unionByName(_confirmed(_apart(candidates, members, links), sets)), "near-links")
+    links = stored(links.unionByName(_confirmed(_hub_pairs(crowded, links), sets)), "crowded-links")
+    links = links.unionByName(_stray_links(crowded, links, sets))
 
     same = signed.where("n_shingles > 0 and id is not null").join(classes.select("whole", F.col("id").alias("first")), "whole")
     repeats = same.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
