@@ -190,6 +190,15 @@ def test_scores_match_counts_and_beat_them_on_patterns(spark):
     assert sum(r.score for r in tested) > 0.7 * sum(r.base_score for r in tested)
 
 
+def test_every_training_text_trains_the_weights(spark, monkeypatch):
+    """Made-up texts with more tokens than one task trains on."""
+    words, trained = [f"w{k % 10}" for k in range(1000)], []
+    df = spark.createDataFrame([(i, " ".join(words)) for i in range(600)], "doc_id long, text string")
+    monkeypatch.setattr(text_scoring, "_train", lambda texts, weights, *_: trained.append(texts.count()) or weights)
+    found = text_scoring.score_texts(df, default_tokenizer("byte_bpe_50k.tiktoken"))
+    assert trained == [found.where("not held_out").count()] * len(text_scoring.RATES)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near.near_duplicates(empty).count() == 0

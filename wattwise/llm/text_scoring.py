@@ -7,14 +7,14 @@ A share of the documents, chosen by a hash of their ids, is held out of all trai
   their counts, so no task needs the whole vocabulary.
 * The main model is the causal attention model of ``attention``, over subword
   ids of the lower-cased words.  All training documents give the frequencies
-  it starts from.  Its weights are trained on a sample that grows with the
-  cube root of the collection: several tasks train on their own part, and
-  their weights are averaged after every round.
+  it starts from, and all train its weights in every round: each task trains
+  on its own part, and the weights are averaged after the round.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ from wattwise.llm.word_ids import KnownWords, cut
 
 #: Words whose counts every task holds.
 COMMON = 200_000
-#: The sample to train on has about this many times the cube root of all tokens.
-SAMPLE = 8_000
+#: Tokens that one task trains on, and the least number of such tasks.
+PART = 1_000_000
 TRAINERS = 2
 #: The step size of each round of training.
 RATES = [0.01, 0.005, 0.002]
@@ -135,9 +136,20 @@ def _sequences(column: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.nd
     return ids, inputs, targets, lengths
 
 
-def _train(sample: DataFrame, weights: A.Weights, symbols: np.ndarray, rate: float) -> A.Weights:
-    """One round: every part of the sample trains its own weights, and the average counts by steps."""
-    shared = sample.sparkSession.sparkContext.broadcast(weights)
+def _summed(parts: pa.Table) -> pa.Table:
+    """The steps of some trainers and the sum of their weights, each times its steps."""
+    parts = parts.sort_by("part")
+    total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(parts["steps"].to_pylist(), parts["weights"].to_pylist(), strict=True))
+    return pa.table({"part": parts["part"][:1], "steps": [sum(parts["steps"].to_pylist())], "total": pa.array([total.tobytes()], pa.binary())})
+
+
+def _train(texts: DataFrame, weights: A.Weights, symbols: np.ndarray, rate: float) -> A.Weights:
+    """One round: every part of the texts trains its own weights, and the average counts by steps.
+
+    Sums of about as many trainers as there are sums reach the driver, so it
+    holds the square root of their number.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, draw = A.Trainer(shared.value, rate), np.random.default_rng(3)
@@ -150,12 +162,16 @@ def _train(sample: DataFrame, weights: A.Weights, symbols: np.ndarray, rate: flo
                     chosen = order[at : at + A.BATCH]
                     trainer.step(inputs[places[chosen]], targets[places[chosen]], scored[chosen])
         flat = np.concatenate([v.ravel() for v in trainer.weights.values()])
-        yield pa.RecordBatch.from_arrays([pa.array([trainer.steps]), pa.array([flat.tobytes()], pa.binary())], names=["steps", "weights"])
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([trainer.steps]), pa.array([flat.tobytes()], pa.binary())], names=["part", "steps", "weights"])
 
-    parts = sample.mapInArrow(run, "steps long, weights binary").where("steps > 0").collect()
-    if not parts:
+    groups = math.isqrt(texts.rdd.getNumPartitions()) + 1
+    parts = texts.mapInArrow(run, "part long, steps long, weights binary").where("steps > 0")
+    sums = parts.groupBy(F.col("part") % groups).applyInArrow(_summed, "part long, steps long, total binary").collect()
+    if not sums:
         return weights
-    flat = np.average([np.frombuffer(p["weights"], np.float32) for p in parts], axis=0, weights=[p["steps"] for p in parts]).astype(np.float32)
+    total = sum(np.frombuffer(s["total"], np.float64) for s in sorted(sums, key=lambda s: s["part"]))
+    flat = (total / sum(s["steps"] for s in sums)).astype(np.float32)
     ends = np.cumsum([v.size for v in weights.values()])[:-1]
     return {k: x.reshape(v.shape) for (k, v), x in zip(weights.items(), np.split(flat, ends), strict=True)}
 
@@ -208,11 +224,10 @@ def score_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", tex
     rest = np.where(symbols == A.OTHER, frequency + 1, 0)
     rare = np.log(np.where(rest > 0, rest / rest.sum(), 1))
     weights = A.initial(np.bincount(symbols, frequency, A.SYMBOLS))
-    share = min(1.0, SAMPLE / max(1.0, float(frequency.sum())) ** (2 / 3))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "row"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = stored(learning.where(chosen).select("ids").repartition(TRAINERS), "sample")
+    trainers = max(TRAINERS, -(-int(frequency.sum()) // PART))
+    dealt = stored(learning.select("ids").repartition(trainers), "training")
     for rate in RATES:
-        weights = _train(sample.coalesce(TRAINERS), weights, symbols, rate)
+        weights = _train(dealt.coalesce(trainers), weights, symbols, rate)
 
     other = encoded.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row")
     other = other.agg(F.count("*").alias("n_other"), F.sum(F.log10(F.col("n") + 1.0)).alias("other_score"))
