@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from wattwise.llm import near_duplicates as near
-from wattwise.llm import packing, quality_rules, secret_links, source_mixing, text_scoring, token_counts
+from wattwise.llm import attention, packing, quality_rules, secret_links, source_mixing, text_scoring, token_counts
 from wattwise.llm.packing import default_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, id string, row string, rate double"
@@ -190,6 +190,13 @@ def test_scores_match_counts_and_beat_them_on_patterns(spark):
     assert sum(r.score for r in tested) > 0.7 * sum(r.base_score for r in tested)
 
 
+def test_long_texts_keep_their_context():
+    places, scored, _ = attention.windows(np.array([1000]))
+    before = np.broadcast_to(np.arange(places.shape[1]), places.shape)[scored]
+    assert sorted(places[scored]) == list(range(1000))
+    assert before[places[scored] >= 8].min() >= 8 and before.max() >= 63
+
+
 def test_every_training_text_trains_the_weights(spark, monkeypatch):
     """Made-up texts with more tokens than one task trains on."""
     words, trained = [f"w{k % 10}" for k in range(1000)], []

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASSES = 32
+CLASSES = 64
 SYMBOLS = CLASSES * CLASSES
 OTHER = SYMBOLS - 1
 SIZE = 32
-WIDTH = 32
-CONTEXT = 6
+WIDTH = 64
+CONTEXT = 8
 BATCH = 32
 #: Exponents are held below this, far above any that training reaches.
 HIGHEST = 60.0
