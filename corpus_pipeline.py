@@ -35,8 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return jobs.packed_digests(docs)
+    """Pack the documents' token ids into training sequences."""
+    return jobs.packed_tokens(docs)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wattwise.llm import near_duplicates as near
 from wattwise.llm import attention, packing, quality_rules, secret_links, source_mixing, text_scoring, token_counts
 from wattwise.llm.packing import default_tokenizer
@@ -110,6 +111,19 @@ def test_packing_keeps_every_token(spark, texts):
     assert every["sequence_id"].nunique() <= 1.05 * every["length"].sum() / 64 + 1
 
 
+def test_the_corpus_ends_as_token_sequences(spark, texts):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(default_tokenizer("word_bpe_49k.json"))
+    long = " ".join(texts[:60])
+    rows = corpus_pipeline.pack(spark, frame(spark, [*texts, long]), "").toPandas()
+    for key, pieces in rows.dropna(subset="doc_id").sort_values("piece").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(pieces["ids"]), "<u4").tolist()
+        assert ids == [*library.encode([*texts, long][int(key)] or "", add_special_tokens=False).ids, packing.END]
+    for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *np.cumsum(sequence["length"])[:-1]] and sequence["length"].sum() <= packing.CAPACITY
+
+
 def test_secrets_need_complementary_parts(spark):
     """All credentials here are made up for this test."""
     key = "AKIA" + "ABCD" * 4

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.llm import embedding_links, near_duplicates, packing, page_text, quality_rules, secret_links, source_mixing, text_scoring, token_counts
-from wattwise.llm.texts import read
+from wattwise.llm.texts import read, stored
 
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +63,17 @@ def packed_digests(docs: DataFrame) -> DataFrame:
     return packing.pack(digests)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The token ids of each piece of each document, with its place in the training sequences.
+
+    Only keys and lengths are packed; the places are joined to the ids by key.
+    """
+    pieces = packing.token_pieces(docs, packing.default_tokenizer("word_bpe_49k.json"))
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    places = packing.pack(pieces.select("key", "length")).drop("length")
+    return pieces.join(places, "key").drop("key")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packed_digests(read(spark, root, "documents"))
