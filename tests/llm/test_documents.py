@@ -146,6 +146,12 @@ def test_secrets_need_complementary_parts(spark):
     assert masked[0] == '[secret]" and [secret]' and masked[2] == rows[2] and masked[6] is None
 
 
+def test_secrets_pair_across_a_long_block():
+    """The credential is made up for this test."""
+    text = "user: ann\n" + "colour: green\n" * 100 + "pwd=hunter22"
+    assert [text[start:end] for start, end, _ in secret_links.linked_spans(text, [])] == ["ann", "hunter22"]
+
+
 def test_mixing_reaches_target_shares(spark):
     docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 10 < 8, 'big', if(id % 10 = 8, 'small', null)) source", "'x' copy", "1 rate")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), (None, 2.0), ("absent", 5.0)], "source string, weight double")

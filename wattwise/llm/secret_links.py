@@ -6,8 +6,8 @@ Three patterns are reported wherever they match: assignments to names like
 Other strings are weak candidates: a user name, a short or random-looking
 value, or an address proves nothing by itself.  A credential that somebody
 could use has complementary parts, so the parts of a text are joined by
-interval: within one scope, a stretch without a blank line, a part pairs with
-parts of another role at most REACH characters away.  A weak candidate is
+scope: within a stretch without a blank line, a part pairs with all parts of
+another role, however far away.  A weak candidate is
 reported only if it pairs with a secret, or is a secret that pairs with an
 identifier or an endpoint.
 
@@ -34,8 +34,6 @@ from wattwise.llm.texts import may_have_long_words, slices
 BASE = ["assign", "access", "hex"]
 #: Kinds that are reported only with a complementary part.
 LINKED = ["identifier", "secret", "endpoint"]
-#: Greatest distance between the parts of one credential, in characters.
-REACH = 300
 #: Bits per character above which a long value looks random.
 RANDOM = 3.5
 
@@ -81,8 +79,7 @@ def _weak(text: str, long_words: bool) -> list[Span]:
 def linked_spans(text: str, base: list[Span], long_words: bool = True) -> list[Span]:
     """The weak candidates that a complementary part supports, without those that overlap a base span.
 
-    One sweep over the positions keeps, for each role, the last part before
-    and the first part after every candidate.
+    A candidate is supported by any part of a complementary role in its scope.
     """
     weak = _weak(text, long_words)
     if not weak:
@@ -95,25 +92,18 @@ def linked_spans(text: str, base: list[Span], long_words: bool = True) -> list[S
         while k < len(scopes) and scopes[k] < start:
             k += 1
         numbers.append(k)
-    near = [set() for _ in parts]
-    last: dict[str, tuple[int, int]] = {}
-    for i, (start, end, role) in enumerate(parts):
-        near[i] |= {r for r, (at, scope) in last.items() if scope == numbers[i] and start - at <= REACH}
-        last[role] = (max(end, last[role][0]) if role in last and last[role][1] == numbers[i] else end, numbers[i])
-    following: dict[str, tuple[int, int]] = {}
-    for i in range(len(parts) - 1, -1, -1):
-        start, end, role = parts[i]
-        near[i] |= {r for r, (at, scope) in following.items() if scope == numbers[i] and at - end <= REACH}
-        following[role] = (start, numbers[i])
+    present: dict[int, set[str]] = {}
+    for number, (_, _, role) in zip(numbers, parts, strict=True):
+        present.setdefault(number, set()).add(role)
     taken = sorted(base)
     ends = list(accumulate((e for _, e, _ in taken), max))
     kept, k = [], 0
-    for (start, end, role), roles_near in zip(parts, near, strict=True):
+    for (start, end, role), number in zip(parts, numbers, strict=True):
         while k < len(taken) and taken[k][0] < end:
             k += 1
         free = k == 0 or ends[k - 1] <= start
         wanted = {"identifier", "endpoint"} if role == "secret" else {"secret"}
-        if free and roles_near & wanted:
+        if free and present[number] & wanted:
             kept.append((start, end, role))
     return kept
 
