@@ -39,6 +39,14 @@ def test_page_text_keeps_only_the_article(spark):
     assert found == {i: (t, len(t)) for i, t in {0: want, 1: want, 2: want, 3: "", 4: "", 5: "x", 6: "deep"}.items()}
 
 
+def test_page_text_keeps_sibling_articles():
+    """A made-up page whose text is split over two articles."""
+    parts = [" ".join(f"{name} sentence {k}, with words, and more words." for k in range(40)) for name in ("First", "Second")]
+    articles = "".join(f"<article><p>{part}</p><p>{part}</p><p>{part}</p></article>" for part in parts)
+    page = f"<body><nav><a href='/'>Home</a></nav><main>{articles}</main></body>"
+    assert page_text.main_text(page).split("\n") == [parts[0]] * 3 + [parts[1]] * 3
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: datetime(2024, 1, d)
     changes = [("Bad.example.", day(5), True), ("bad.example", day(10), False), ("ok.example/shop/", day(3), True), ("bad.example", day(20), True), (None, day(1), True), ("x.example", None, True)]

@@ -197,7 +197,7 @@ def _main_nodes(root: Element) -> list[Element | str]:
     while named is not None and named.tag not in {"article", "main"}:
         named = named.parent
     best = named or best
-    if best.parent is None or best.tag in {"article", "main", "body"}:
+    if best.parent is None or best.tag in {"main", "body"}:
         return [best]
     limit = max(10.0, 0.2 * best.score)
     return [node for node in best.parent.children if node is best or (isinstance(node, Element) and _belongs(node, limit))]
