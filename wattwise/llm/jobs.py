@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm import embedding_links, near_duplicates, packing, page_text, quality_rules, secret_links, source_mixing, text_scoring, token_counts
+from wattwise.llm import (
+    chat_format,
+    embedding_links,
+    embedding_whitening,
+    near_duplicates,
+    packing,
+    page_text,
+    periodic_runs,
+    quality_rules,
+    secret_links,
+    source_mixing,
+    text_scoring,
+    token_counts,
+)
 from wattwise.llm.texts import read, stored
 
 
@@ -89,3 +102,45 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     rules = quality_rules.learn_rules(quality_rules.labelled_measures(docs, read(spark, root, "labels")))
     return quality_rules.quality_verdicts(docs, rules)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's place on the four strongest principal components, in standard deviations."""
+    return embedding_whitening.whiten_embeddings(read(spark, root, "embeddings"))
+
+
+def formatted_chats(events: DataFrame) -> DataFrame:
+    """Rebuild conversations from their event logs, write them as training texts and check these by reading them back.
+
+    Returns sizes and checksums of the turns and of the learned text, both as
+    the formatted text gives them.
+    """
+    chats = chat_format.render_chats(chat_format.final_turns(events))
+    chats = chats.select("conv_id", "segments", chat_format.formatted(F.col("segments")).alias("formatted"))
+    chats = chats.select("conv_id", "formatted", chat_format.read_back(F.col("formatted")).alias("turns"), chat_format.learned_text(F.col("segments")).alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each document: their number, the longest one and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
