@@ -17,6 +17,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
@@ -114,7 +115,9 @@ def centred_matrix(rows: DataFrame, count: int, sums: list[int], name: str) -> t
     def cells(row) -> tuple[tuple[int, int], DenseMatrix]:
         return (int(np.searchsorted(keys, row["key"])), 0), DenseMatrix(ROWS, size, np.frombuffer(row["cells"]))
 
-    return blocks, keys, BlockMatrix(blocks.select("key", "cells").rdd.map(cells), ROWS, size, len(keys) * ROWS, size)
+    matrix = BlockMatrix(blocks.select("key", "cells").rdd.map(cells), ROWS, size, len(keys) * ROWS, size)
+    # a product reads its blocks several times, and handing them over from Python costs more than the product
+    return blocks, keys, matrix.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, blocks: int) -> np.ndarray:
