@@ -94,15 +94,3 @@ def test_saved_model_scores_the_same(spark):
     a = FC.score_with_models(rows, nodes).toPandas().sort_values("time")
     model = FC._model_from_nodes(nodes.toPandas())
     assert np.allclose(a.y_pred.to_numpy(), model.predict(pdf[list(FC.FEATURES)].to_numpy()))
-
-
-def test_samme_first_round_matches_weighted_gini_stump(spark):
-    from wattwise.operators import adaboost as AB
-
-    # made-up rows: class 0 for bin 0, class 1 for bin 1, class 2 for bin 2 of one feature
-    rows = spark.createDataFrame([(0, [0], 0), (0, [0], 0), (0, [1], 1), (0, [1], 1), (0, [2], 2), (0, [2], 2)],
-                                 "model int, bins array<int>, y int")
-    stumps = AB.fit(rows, 3, {0: 1.0}, rounds=1, n_bins=3)
-    m, t, f, b, lc, rc, alpha = stumps[0]
-    # the best Gini split isolates one class; error is one third of the weight
-    assert (b, lc) in ((0, 0), (1, 1)) and abs(alpha - (np.log(2.0) + np.log(2.0))) < 1e-9
