@@ -45,10 +45,20 @@ def test_rerun_replaces_a_stopped_write_only(spark):
     out = folder()
     os.makedirs(f"{out}/clean_series/stopped/_temporary")
     paths = meters.ingest(readings(spark, range(4)), out)
-    assert spark.read.parquet(paths["clean"]).count() == 4
+    assert spark.read.parquet(*paths["clean"]).count() == 4
     assert meters.ingest(readings(spark, range(4)), out) == paths
 
 
+def test_second_export_is_added(spark):
+    out = folder()
+    meters.ingest(readings(spark, range(4)), out)
+    bad = readings(spark, range(5), first=10, meter=2).union(readings(spark, [9], first=20).replace("2024-01-10 12:00:00", "n/a"))
+    meters.ingest(bad, out)
+    paths = meters.ingest(readings(spark, range(4)), out)
+    assert spark.read.parquet(*paths["clean"]).count() == 9
+    assert [r.reason for r in spark.read.parquet(*paths["quarantine"]).collect()] == ["bad_time"]
+
+
 def test_unreadable_commit_log_stops_the_merge(spark):
     target = folder()
     table = ST.current_table(spark, target)

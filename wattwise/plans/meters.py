@@ -25,7 +25,7 @@ from wattwise.operators import readings as R
 from wattwise.operators import series as S
 from wattwise.plans.readings_sql import CLEAN_SERIES_CTE, CURRENT_READINGS_CTE, PARSED_READINGS_CTE
 from wattwise.session import work_dir
-from wattwise.sources import read_table, write_once
+from wattwise.sources import add_once, content_name, read_table
 
 HOUR_MICROS = 3_600_000_000
 
@@ -66,18 +66,17 @@ FROM parsed GROUP BY reading_time
 
 # ---------------------------------------------------------------- ingest
 
-def ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the clean hourly series and the quarantine of invalid rows.
+def ingest(raw: DataFrame, out_dir: str) -> dict[str, list[str]]:
+    """Add an export to the clean hourly series and to the quarantine of invalid rows.
 
-    A table that an earlier run has finished is left as it is, so a rerun on
-    the same input leaves the same tables; one that a stopped run left
-    unfinished is written anew.  Returns the two paths.
+    An export is known by its rows: the same one is added once, another one
+    beside it.  What a stopped run left unfinished is written anew.  Returns the folders of
+    both tables, with all exports added so far; a row that two exports have is in both.
     """
-    clean_path = f"{out_dir.rstrip('/')}/clean_series"
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
+    out, name = out_dir.rstrip("/"), content_name(raw)
     return {
-        "quarantine": write_once(R.quarantined_readings(raw), quarantine_path),
-        "clean": write_once(R.clean_series(raw), clean_path),
+        "quarantine": add_once(R.quarantined_readings(raw), f"{out}/quarantine", name),
+        "clean": add_once(R.clean_series(raw), f"{out}/clean_series", name),
     }
 
 
@@ -88,7 +87,7 @@ def ingest_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     inside the session's checkpoint folder and returns the written clean table.
     """
     paths = ingest(meter_readings(spark, root), work_dir(spark, "ingest"))
-    return spark.read.parquet(paths["clean"]).select("meter_id", "zone_id", "time", "power_load")
+    return spark.read.parquet(*paths["clean"]).select("meter_id", "zone_id", "time", "power_load")
 
 
 INGEST_METER_READINGS_SQL = f"""
