@@ -1,6 +1,7 @@
 """Embedding links, page texts and dated URL lists over small rows made up here."""
 
 from datetime import datetime
+from time import process_time
 
 import numpy as np
 
@@ -47,6 +48,36 @@ def test_page_text_keeps_sibling_articles():
     assert page_text.main_text(page).split("\n") == [parts[0]] * 3 + [parts[1]] * 3
 
 
+def test_page_text_in_common_layouts():
+    """Made-up pages whose names and forms wrap the text, and parts inside it that only look like others."""
+    text = "<p>First, a long paragraph, with many words, and more.</p><p>Second one, also long, with commas.</p>"
+    want = ["First, a long paragraph, with many words, and more.", "Second one, also long, with commas."]
+    around = "<nav><a href=x>Home</a></nav><div class=site-footer>(c) Example, all rights</div>"
+    menu = "<ul>" + "".join(f"<li><a href={k}>Another story, number {k}</a>" for k in range(5)) + "</ul>"
+    pages = {
+        f'{around}<div class="content has-sidebar">{text}</div>': want,
+        f'<div id="page" class="no-comments">{around}{text}</div>': want,
+        f'<div class="widget-area"><h1>Title</h1>{text}{around}</div>': ["Title", *want],
+        f"<form action=/>{around}<div>{text}</div><input name=q></form>": want,
+        f'{around}<article>{text}<div class="market-share"><p>Its share grew.</p></div></article>': [*want, "Its share grew."],
+        f"{around}<div><article>{text}</article></div><div><article>{text}</article></div>": want * 2,
+        f"{around}<article>{text}{menu}</article>": want,
+        f'{around}<article>{text}</article><div id="comments"><article>{text * 9}</article></div>': want,
+    }
+    for page, lines in pages.items():
+        assert page_text.main_text(f"<body>{page}</body>").split("\n") == lines, page
+
+
+def test_page_text_takes_time_in_proportion_to_the_page():
+    for part in ("<div><p>a, b</p>", "<b>x</i>", "<div class=sidebar><p>x"):
+        times = []
+        for count in (3000, 24000):
+            start = process_time()
+            page_text.main_text(part * count)
+            times.append(process_time() - start)
+        assert times[1] < 25 * times[0]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: datetime(2024, 1, d)
     changes = [("Bad.example.", day(5), True), ("bad.example", day(10), False), ("ok.example/shop/", day(3), True), ("bad.example", day(20), True), (None, day(1), True), ("x.example", None, True)]
