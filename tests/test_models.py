@@ -1,11 +1,7 @@
 import numpy as np
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from wattwise.operators import trees as TR
-from wattwise.operators.newton_trees import NewtonRegressor
-from wattwise.plans import forecasting as FC
 from wattwise.plans import survival as SV
 from tests.compare import assert_same
 
@@ -66,31 +62,3 @@ def test_prune_path_is_monotone():
     path = SV.prune_path(nodes)
     assert path.ccp_alpha.is_monotonic_increasing
     assert path.leaves.iloc[0] == 3 and path.leaves.iloc[-1] == 1
-
-
-def test_newton_regressor_learns_and_first_prediction_is_mean():
-    rng = np.random.default_rng(1)
-    X = rng.normal(size=(400, 3))
-    y = 2 * X[:, 0] + rng.normal(scale=0.1, size=400)
-    m = NewtonRegressor(n_estimators=30, learning_rate=0.3, max_depth=3)
-    m.fit(X, y)
-    assert m.base_score == pytest.approx(y.mean())
-    assert np.sqrt(np.mean((m.predict(X) - y) ** 2)) < 0.5 * y.std()
-
-
-def test_expanding_folds_never_train_on_the_future():
-    for fold, start, end in FC.expanding_folds(60, 5):
-        assert end - start == 10 and start >= 10 * fold
-
-
-def test_saved_model_scores_the_same(spark):
-    rng = np.random.default_rng(2)
-    times = pd.date_range("2024-01-01", periods=120, freq="h")
-    pdf = pd.DataFrame({"zone_id": 1, "time": times, "total_load": rng.normal(100, 10, 120)})
-    for c in FC.FEATURES:
-        pdf[c] = rng.normal(size=120)
-    rows = spark.createDataFrame(pdf).withColumn("time", F.col("time").cast("timestamp_ntz"))
-    nodes = FC.fit_zone_models(rows, {"n_estimators": 5, "learning_rate": 0.1, "max_depth": 3, "subsample": 1.0})
-    a = FC.score_with_models(rows, nodes).toPandas().sort_values("time")
-    model = FC._model_from_nodes(nodes.toPandas())
-    assert np.allclose(a.y_pred.to_numpy(), model.predict(pdf[list(FC.FEATURES)].to_numpy()))

@@ -1,97 +1,47 @@
 """Per-zone load forecasters: fit, tune over expanding time folds, store,
 score (one-step backtest) and explain.
 
-A zone's training block is its hourly series, so its size is bounded by the
-hours in the span whatever the number of meters or raw rows.  Spark groups
-rows by zone (and by parameter setting during the search) and each task
-fits one ensemble with the NumPy kernel in ``wattwise.operators.newton_trees``.
-Models are stored as a Parquet node table with their parameters, and
-scoring cogroups each zone's rows with its model's nodes.
+All zones' models boost together (see ``wattwise.operators.boosting``), each
+on the hours of its zone.  They are stored as a table of tree nodes with
+thresholds, so that scoring needs no training data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from wattwise.operators import boosting as B
 from wattwise.operators.explore import regression_metrics
-from wattwise.operators.metrics import fold_mean
 from wattwise.operators.joins import broadcast_if_small
-from wattwise.operators.newton_trees import NewtonRegressor
+from wattwise.operators.metrics import fold_mean
 from wattwise.operators.series import FEATURES, require_columns
 from wattwise.plans.zones import DEFAULT_CUTOFF, future_features, zone_features, zone_totals
 from wattwise.session import checkpoint_dir, ship_package, work_dir
 from wattwise.sources import write_table
 
 TARGET = "total_load"
-FIXED_PARAMS = {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0}
-
-# The search grid in its listed order (the first setting wins ties).
-GRID_ROUNDS = (50, 100, 150, 200)
+RULE = B.NewtonSquared()
+BINS = 32
+FOLDS = 5
+# The search grid in its listed order: the rate varies slowest, the subsample fastest.  The first setting wins ties.
 GRID_RATES = (0.01, 0.1, 0.2)
-GRID_SUBSAMPLE = (0.8, 1.0)
 GRID_DEPTH = (3, 5, 7)
-
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("zone_id", T.LongType()),
-        T.StructField("n_estimators", T.IntegerType()),
-        T.StructField("learning_rate", T.DoubleType()),
-        T.StructField("max_depth", T.IntegerType()),
-        T.StructField("subsample", T.DoubleType()),
-        T.StructField("base_score", T.DoubleType()),
-        T.StructField("tree", T.IntegerType()),
-        T.StructField("node", T.IntegerType()),
-        T.StructField("feature", T.IntegerType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("left", T.IntegerType()),
-        T.StructField("right", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("gain", T.DoubleType()),
-    ]
-)
-PARAM_COLS = ["n_estimators", "learning_rate", "max_depth", "subsample", "base_score"]
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition by the model keys before a grouped fit.
-
-    Fitting is compute-heavy while the rows are few, so adaptive execution
-    would otherwise coalesce the shuffle into a handful of tasks.  An
-    explicit partition count is kept as given, and the grouping reuses this
-    partitioning without another shuffle.
-    """
-    n = max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
-    return df.repartition(n, *keys)
-
-
-def _xy(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    pdf = pdf.sort_values("time", kind="mergesort")
-    return pdf[list(FEATURES)].to_numpy(dtype=float), pdf[TARGET].to_numpy(dtype=float)
-
-
-def _node_frame(zone_id, model: NewtonRegressor) -> pd.DataFrame:
-    nodes = pd.DataFrame(model.node_rows(), columns=["tree", "node", "feature", "threshold", "left", "right",
-                                                      "value", "gain"])
-    nodes.insert(0, "zone_id", zone_id)
-    nodes.insert(1, "n_estimators", model.n_estimators)
-    nodes.insert(2, "learning_rate", model.learning_rate)
-    nodes.insert(3, "max_depth", model.max_depth)
-    nodes.insert(4, "subsample", model.subsample)
-    nodes.insert(5, "base_score", model.base_score)
-    return nodes
+GRID_ROUNDS = (50, 100, 150, 200)
+GRID_SUBSAMPLE = (0.8, 1.0)
+FIXED = {"learning_rate": 0.1, "max_depth": 5, "n_estimators": 100, "subsample": 1.0}
+SETTING = list(FIXED)
+#: Tables with a few rows per zone up to this many rows are broadcast.
+SMALL = 100_000
 
 
-def _model_from_nodes(nodes: pd.DataFrame) -> NewtonRegressor:
-    params = nodes.iloc[0][PARAM_COLS].to_dict()
-    params["n_estimators"] = int(params["n_estimators"])
-    params["max_depth"] = int(params["max_depth"])
-    return NewtonRegressor.from_nodes(params, nodes)
+def grid_order() -> list[tuple]:
+    """(rate, depth, rounds, subsample) of every candidate in its listed order."""
+    return list(product(GRID_RATES, GRID_DEPTH, GRID_ROUNDS, GRID_SUBSAMPLE))
 
 
 def training_rows(spark: SparkSession, root: str, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
@@ -104,133 +54,116 @@ def training_rows(spark: SparkSession, root: str, cutoff: str | None = DEFAULT_C
 
 # ---------------------------------------------------------------- fitting
 
-def fit_zone_models(train: DataFrame, params: dict = FIXED_PARAMS) -> DataFrame:
-    """Fit one ensemble per zone with fixed parameters; returns the node table."""
-    require_columns(train, "zone_id", "time", TARGET)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _xy(pdf)
-        m = NewtonRegressor(**params)
-        m.fit(X, y)
-        return _node_frame(int(pdf["zone_id"].iloc[0]), m)
-
-    return spread(train, ["zone_id"]).groupBy("zone_id").applyInPandas(fit, NODE_SCHEMA)
-
-
-def score_with_models(rows: DataFrame, nodes: DataFrame, out: str = "y_pred") -> DataFrame:
-    """Predict each row with its zone's model (rows of zones without a model are dropped)."""
-    schema = T.StructType([T.StructField("zone_id", T.LongType()), T.StructField("time", T.TimestampNTZType()),
-                           T.StructField(out, T.DoubleType())])
+class ZoneRows:
+    """Training rows packed by zone, with the features cut at each zone's own quantiles.
 
-    def score(pdf: pd.DataFrame, npdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or npdf.empty:
-            return pd.DataFrame({"zone_id": pd.Series([], dtype="int64"), "time": pd.Series([], dtype="datetime64[us]"),
-                                 out: pd.Series([], dtype=float)})
-        m = _model_from_nodes(npdf)
-        X = pdf[list(FEATURES)].to_numpy(dtype=float)
-        return pd.DataFrame({"zone_id": pdf["zone_id"].to_numpy(), "time": pdf["time"].to_numpy(),
-                             out: m.predict(X)})
+    ``fold`` 0 is the earliest part of a zone's rows; each of the others is tested by models of all earlier rows.
+    """
 
-    return rows.groupBy("zone_id").cogroup(nodes.groupBy("zone_id")).applyInPandas(score, schema)
+    def __init__(self, train: DataFrame):
+        require_columns(train, "zone_id", "time", TARGET)
+        ordered, zone = Window.partitionBy("zone_id").orderBy("time"), Window.partitionBy("zone_id")
+        n, position = F.count("*").over(zone), F.row_number().over(ordered) - 1
+        part = F.floor(n / (FOLDS + 1))
+        fold = F.when((part > 0) & (position >= n - FOLDS * part), 1 + F.floor((position - n + FOLDS * part) / part)).otherwise(0)
+        rows = train.withColumn("fold", fold.cast("int")).checkpoint()
+        probs = F.array(*[F.lit(k / BINS) for k in range(1, BINS)])
+        edges = rows.groupBy("zone_id").agg(*[F.array_distinct(F.percentile_approx(F.col(c).cast("double"), probs)).alias(f"e_{c}") for c in FEATURES])
+        self.edges = edges.checkpoint()
+
+        def bin_of(c: str) -> Column:
+            return F.size(F.filter(f"e_{c}", lambda e: e < F.col(c)))
+
+        binned = rows.join(broadcast_if_small(self.edges, SMALL), "zone_id").select(
+            F.col("zone_id").alias("series"), F.xxhash64("time").alias("id"), "fold", F.col(TARGET).alias("y"), F.array(*map(bin_of, FEATURES)).alias("bins"))
+        self.folds = rows.groupBy("zone_id", "fold").agg(F.sum(TARGET).alias("sum"), F.count("*").alias("n")).checkpoint()
+        longest = self.folds.groupBy("zone_id").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0
+        self.blocks = B.pack(binned, longest).checkpoint()
+
+    def first_predictions(self, held: Sequence[int]) -> DataFrame:
+        """The mean target of the rows that each model learns from, by zone and held-out fold."""
+        each = self.folds.select("*", F.explode(F.array(*map(F.lit, held))).alias("held")).where("fold < held")
+        return each.groupBy(F.col("zone_id").alias("series"), "held").agg(F.array(F.sum("sum") / F.sum("n")).alias("start"))
+
+    def boosting(self, settings: DataFrame, held: Sequence[int], keep_trees: bool = True) -> B.Boosting:
+        """One model per zone, setting (``series``, ``model``, ``learning_rate``, ``max_depth``, ``subsample``) and held-out fold."""
+        models = settings.join(self.first_predictions(held), "series").withColumn("model", F.col("model") * (FOLDS + 1) + F.col("held") % B.ALL_ROWS)
+        models = models.withColumnsRenamed({"learning_rate": "rate", "max_depth": "depth"}).withColumn("expanding", F.lit(True))
+        units = self.blocks.join(broadcast_if_small(models, SMALL), "series")
+        return B.Boosting(B.spread_units(units, units.count()), RULE, len(FEATURES), BINS, keep_trees)
+
+    def fitted(self, chosen: DataFrame) -> tuple[DataFrame, B.Boosting]:
+        """Fit each zone's chosen setting (``zone_id`` and ``SETTING``) to all its rows; returns the node table."""
+        settings = chosen.select(F.col("zone_id").alias("series"), F.lit(0).alias("model"), *SETTING)
+        most = settings.agg(F.max("n_estimators")).first()[0] or 0
+        run = self.boosting(settings, [B.ALL_ROWS])
+        trees = run.advance(most).withColumnRenamed("series", "zone_id").drop("model")
+        start = self.first_predictions([B.ALL_ROWS]).select(F.col("series").alias("zone_id"), F.col("start")[0].alias("base_score"))
+        trees = trees.join(broadcast_if_small(chosen.select("zone_id", *SETTING).join(start, "zone_id"), SMALL), "zone_id").where("round < n_estimators")
+        trees = trees.join(broadcast_if_small(self.edges, SMALL), "zone_id")
+        edges = F.get(F.array(*(f"e_{c}" for c in FEATURES)), F.col("feature"))
+        threshold = F.when(F.col("feature") >= 0, F.get(edges, F.col("cut")))
+        return trees.select("zone_id", *SETTING, "base_score", "round", "tree", "node", "feature", threshold.alias("threshold"), "gain", "value"), run
+
+
+def with_setting(rows: DataFrame, setting: dict = FIXED) -> DataFrame:
+    """The same setting for every zone of some rows."""
+    return rows.select("zone_id").distinct().select("zone_id", *(F.lit(v).alias(k) for k, v in setting.items()))
+
+
+def score_with_models(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Predict each row with its zone's model: ``zone_id``, ``time``, ``y_true`` and ``y_pred``.  Rows of zones without a model are dropped."""
+
+    def score(pdf: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        out = pdf[["zone_id", "time", "y_true"]]
+        if pdf.empty or trees.empty:
+            return out.head(0).assign(y_pred=pd.Series([], dtype=float))
+        model = B.Ensemble(trees.assign(cut=trees["threshold"]), RULE, [trees["base_score"].iloc[0]])
+        return out.assign(y_pred=model.predict(pdf[list(FEATURES)].to_numpy(float).T)[0])
+
+    rows = rows.select("zone_id", "time", F.col(TARGET).alias("y_true"), *FEATURES)
+    return rows.groupBy("zone_id").cogroup(nodes.groupBy("zone_id")).applyInPandas(score, "zone_id long, time timestamp_ntz, y_true double, y_pred double")
 
 
 def zone_load_regressor_fit(spark: SparkSession, root: str) -> DataFrame:
     """In-sample error of a fixed-parameter ensemble per zone vs a constant model."""
-    feats = training_rows(spark, root, cutoff=None)
-    schema = "zone_id long, rows long, train_rmse double, baseline_rmse double"
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _xy(pdf)
-        m = NewtonRegressor(**FIXED_PARAMS)
-        m.fit(X, y)
-        rmse = float(np.sqrt(np.mean((m.predict(X) - y) ** 2)))
-        return pd.DataFrame({"zone_id": [int(pdf["zone_id"].iloc[0])], "rows": [len(y)], "train_rmse": [rmse],
-                             "baseline_rmse": [float(np.std(y))]})
-
-    return spread(feats, ["zone_id"]).groupBy("zone_id").applyInPandas(fit, schema)
+    checkpoint_dir(spark)
+    train = training_rows(spark, root, cutoff=None)
+    _, run = ZoneRows(train).fitted(with_setting(train))
+    return run.predictions(held_out=False).groupBy(F.col("series").alias("zone_id")).agg(
+        F.count("*").alias("rows"), F.sqrt(F.avg((F.col("y") - F.col("prediction")[0]) ** 2)).alias("train_rmse"), F.stddev_pop("y").alias("baseline_rmse"))
 
 
 # ---------------------------------------------------------------- tuning
 
-def grid_settings() -> list[dict]:
-    """The (rate, subsample, depth) trainings; round counts are prefixes of one ensemble."""
-    return [{"learning_rate": lr, "subsample": sub, "max_depth": d}
-            for lr, sub, d in product(GRID_RATES, GRID_SUBSAMPLE, GRID_DEPTH)]
-
-
-def grid_order() -> DataFrame | list:
-    return [(r, lr, sub, d) for r, lr, sub, d in product(GRID_ROUNDS, GRID_RATES, GRID_SUBSAMPLE, GRID_DEPTH)]
-
-
-def expanding_folds(n: int, k: int = 5) -> list[tuple[int, int, int]]:
-    """(fold, test_start, test_end_exclusive); train is every earlier position."""
-    t = n // (k + 1)
-    if t == 0:
-        return []
-    return [(i, n - (k + 1 - i) * t, n - (k - i) * t) for i in range(1, k + 1)]
-
+def fold_scores(rows: ZoneRows, out: str) -> DataFrame:
+    """RMSE of every candidate on every expanding fold of every zone, written below ``out``.
 
-def fold_scores(train: DataFrame, k: int = 5) -> DataFrame:
-    """RMSE of every candidate on every expanding fold of every zone.
-
-    Rows are replicated once per (rate, subsample, depth) setting and grouped
-    by (zone, setting); the task fits the largest round count once per fold
-    and reads the smaller round counts off its prefixes.
+    Smaller round counts are steps of the same ensembles.
     """
-    settings = grid_settings()
-    cfg = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("setting"), F.lit(s["learning_rate"]).alias("learning_rate"),
-                 F.lit(s["subsample"]).alias("subsample"), F.lit(s["max_depth"]).alias("max_depth"))
-        for i, s in enumerate(settings)
-    ])).alias("_cfg")
-    replicated = train.select("*", cfg).select("*", "_cfg.*").drop("_cfg")
-    schema = ("zone_id long, n_estimators int, learning_rate double, max_depth int, subsample double, "
-              "fold int, rmse double")
-    top = max(GRID_ROUNDS)
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _xy(pdf)
-        lr, sub, depth = float(pdf["learning_rate"].iloc[0]), float(pdf["subsample"].iloc[0]), int(
-            pdf["max_depth"].iloc[0])
-        out = []
-        for fold, start, end in expanding_folds(len(y), k):
-            m = NewtonRegressor(n_estimators=top, learning_rate=lr, max_depth=depth, subsample=sub)
-            scores = m.fit(X[:start], y[:start], X[start:end], y[start:end], eval_at=GRID_ROUNDS)
-            for r in GRID_ROUNDS:
-                out.append((int(pdf["zone_id"].iloc[0]), r, lr, depth, sub, fold, scores[r]))
-        return pd.DataFrame(out, columns=["zone_id", "n_estimators", "learning_rate", "max_depth", "subsample",
-                                          "fold", "rmse"])
-
-    return spread(replicated, ["zone_id", "setting"]).groupBy("zone_id", "setting").applyInPandas(search, schema)
+    spark = rows.blocks.sparkSession
+    fits = list(product(GRID_RATES, GRID_DEPTH, GRID_SUBSAMPLE))
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("model"), F.lit(r).alias("learning_rate"), F.lit(d).alias("max_depth"), F.lit(s).alias("subsample"))
+                               for k, (r, d, s) in enumerate(fits)))).alias("m")
+    settings = rows.folds.select(F.col("zone_id").alias("series")).distinct().select("series", each).select("series", "m.*")
+    search = rows.boosting(settings, range(1, FOLDS + 1), keep_trees=False)
+    names = F.array(*(F.struct(F.lit(r).alias("learning_rate"), F.lit(d).alias("max_depth"), F.lit(s).alias("subsample")) for r, d, s in fits))
+    for rounds in GRID_ROUNDS:
+        search.advance(rounds)
+        rmse = search.predictions().groupBy("series", "model").agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")[0]) ** 2)).alias("rmse"))
+        setting = F.get(names, F.floor(F.col("model") / (FOLDS + 1)).cast("int")).alias("s")
+        scored = rmse.select(F.col("series").alias("zone_id"), setting, (F.col("model") % (FOLDS + 1)).alias("fold"), "rmse")
+        write_table(scored.select("zone_id", "s.*", F.lit(rounds).alias("n_estimators"), "fold", "rmse"), f"{out}/rounds={rounds}")
+    return spark.read.parquet(*(f"{out}/rounds={rounds}" for rounds in GRID_ROUNDS))
 
 
 def choose_best(scores: DataFrame) -> DataFrame:
     """Lowest mean fold RMSE per zone; the earlier grid entry wins ties."""
-    order = F.create_map(*[x for i, (r, lr, sub, d) in enumerate(grid_order())
-                           for x in (F.lit(f"{r}|{lr}|{sub}|{d}"), F.lit(i))])
-    key = F.concat_ws("|", F.col("n_estimators").cast("string"), F.col("learning_rate").cast("string"),
-                      F.col("subsample").cast("string"), F.col("max_depth").cast("string"))
-    means = scores.groupBy("zone_id", "n_estimators", "learning_rate", "max_depth", "subsample").agg(
-        fold_mean("rmse").alias("cv_rmse")
-    ).withColumn("_order", order[key])
-    w = Window.partitionBy("zone_id").orderBy("cv_rmse", "_order")
-    return means.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk", "_order")
-
-
-def refit_best(train: DataFrame, best: DataFrame) -> DataFrame:
-    """Refit each zone's chosen setting on all its training rows; returns nodes."""
-    params = best.select("zone_id", "n_estimators", "learning_rate", "max_depth", "subsample")
-    joined = train.join(broadcast_if_small(params, 1_000_000), on="zone_id")
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _xy(pdf)
-        p = pdf.iloc[0]
-        m = NewtonRegressor(n_estimators=int(p["n_estimators"]), learning_rate=float(p["learning_rate"]),
-                            max_depth=int(p["max_depth"]), subsample=float(p["subsample"]))
-        m.fit(X, y)
-        return _node_frame(int(p["zone_id"]), m)
-
-    return spread(joined, ["zone_id"]).groupBy("zone_id").applyInPandas(fit, NODE_SCHEMA)
+    listed = scores.sparkSession.createDataFrame([(*s, i) for i, s in enumerate(grid_order())],
+                                                 "learning_rate double, max_depth int, n_estimators int, subsample double, place int")
+    means = scores.groupBy("zone_id", *SETTING).agg(fold_mean("rmse").alias("cv_rmse")).join(F.broadcast(listed), SETTING)
+    best = F.min(F.struct("cv_rmse", "place", *SETTING)).alias("b")
+    return means.groupBy("zone_id").agg(best).select("zone_id", *(f"b.{c}" for c in SETTING), "b.cv_rmse")
 
 
 def importances(nodes: DataFrame, k: int = 10) -> DataFrame:
@@ -250,16 +183,20 @@ def importances(nodes: DataFrame, k: int = 10) -> DataFrame:
 
 def train_forecasters(spark: SparkSession, root: str, out_dir: str, cutoff: str = DEFAULT_CUTOFF) -> dict:
     """Tune, refit and store per-zone forecasters; write fold scores,
-    chosen parameters, models and importances under ``out_dir``."""
+    chosen parameters, models and importances under ``out_dir``.
+
+    A zone with too few rows for the folds gets the first setting of the grid, without a score.
+    """
+    checkpoint_dir(spark)
     train = training_rows(spark, root, cutoff)
     require_columns(train, "time", TARGET)
     paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ("fold_scores", "chosen", "models", "importances")}
-    write_table(fold_scores(train), paths["fold_scores"])
-    scores = spark.read.parquet(paths["fold_scores"])
-    counts = train.groupBy("zone_id").agg(F.count(F.lit(1)).alias("rows"))
-    chosen = choose_best(scores).join(counts, on="zone_id")
-    write_table(chosen, paths["chosen"])
-    write_table(refit_best(train, spark.read.parquet(paths["chosen"])), paths["models"])
+    rows = ZoneRows(train)
+    counts = rows.folds.groupBy("zone_id").agg(F.sum("n").alias("rows"))
+    best = counts.join(choose_best(fold_scores(rows, paths["fold_scores"])), "zone_id", "left")
+    first = dict(zip(("learning_rate", "max_depth", "n_estimators", "subsample"), grid_order()[0], strict=True))
+    write_table(best.fillna(first), paths["chosen"])
+    write_table(rows.fitted(spark.read.parquet(paths["chosen"]))[0], paths["models"])
     write_table(importances(spark.read.parquet(paths["models"])), paths["importances"])
     return paths
 
@@ -282,6 +219,7 @@ def trained_forecasters(spark: SparkSession, root: str, cutoff: str = DEFAULT_CU
 
 
 def train_zone_forecaster(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The setting chosen for each zone, its mean error over the folds and the zone's training rows."""
     paths = trained_forecasters(spark, root, cutoff)
     return spark.read.parquet(paths["chosen"]).select(
         "zone_id", F.col("n_estimators").cast("int"), "learning_rate", F.col("max_depth").cast("int"),
@@ -294,24 +232,22 @@ def backtest(spark: SparkSession, root: str, model_path: str, out_dir: str, cuto
     """One-step backtest from ``cutoff`` with stored models; writes predictions and metrics."""
     ship_package(spark)
     future = future_features(zone_totals(spark, root), cutoff)
-    nodes = spark.read.parquet(model_path)
-    preds = score_with_models(future, nodes).join(
-        future.select("zone_id", "time", F.col(TARGET).alias("y_true")), on=["zone_id", "time"]
-    ).select("zone_id", "time", "y_true", "y_pred")
     paths = {"predictions": f"{out_dir.rstrip('/')}/predictions", "metrics": f"{out_dir.rstrip('/')}/metrics"}
-    write_table(preds, paths["predictions"])
+    write_table(score_with_models(future, spark.read.parquet(model_path)), paths["predictions"])
     written = spark.read.parquet(paths["predictions"])
     write_table(regression_metrics(written, "y_true", "y_pred", keys=["zone_id"]), paths["metrics"])
     return paths
 
 
 def backtest_zone_forecaster(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Each zone's hours from the cutoff on, with the load and its forecast an hour ahead."""
     models = trained_forecasters(spark, root, cutoff)["models"]
     return spark.read.parquet(backtest(spark, root, models, work_dir(spark, "backtest"), cutoff)["predictions"])
 
 
 def forecaster_feature_importance(spark: SparkSession, root: str, k: int = 10,
                                   cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The features that each zone's forecaster gains most from."""
     models = trained_forecasters(spark, root, cutoff)["models"]
     return importances(spark.read.parquet(models), k)
 
@@ -321,14 +257,11 @@ def model_save_load_roundtrip(spark: SparkSession, root: str, cutoff: str = DEFA
     checkpoint_dir(spark)
     path = f"{work_dir(spark, 'models')}/models"
     train = training_rows(spark, root, cutoff)
-    # Fit once and keep the fitted node table (the in-memory model) for
-    # scoring before it is written.
-    nodes = fit_zone_models(train).checkpoint()
-    before = score_with_models(future_features(zone_totals(spark, root), cutoff), nodes, "y_pred_saved")
+    # The fitted node table is kept, so that it is scored before it is written.
+    nodes = ZoneRows(train).fitted(with_setting(train))[0].checkpoint()
+    future = future_features(zone_totals(spark, root), cutoff).checkpoint()
+    before = score_with_models(future, nodes).withColumnRenamed("y_pred", "y_pred_saved")
     write_table(nodes, path)
-    # A new session sees only the stored models, no training data.
-    other = spark.newSession()
-    ship_package(other)
-    after = score_with_models(future_features(zone_totals(other, root), cutoff), other.read.parquet(path),
-                              "y_pred_loaded")
+    # A new session reads the stored models only.
+    after = score_with_models(future, spark.newSession().read.parquet(path)).withColumnRenamed("y_pred", "y_pred_loaded")
     return before.join(after, on=["zone_id", "time"]).select("zone_id", "time", "y_pred_saved", "y_pred_loaded")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators import readings as R
-from wattwise.plans.forecasting import TARGET, score_with_models, trained_forecasters
+from wattwise.plans.forecasting import score_with_models, trained_forecasters
 from wattwise.plans.meters import meter_readings
 from wattwise.plans.readings_sql import CURRENT_READINGS_CTE, PARSED_READINGS_CTE
 from wattwise.plans.zones import DEFAULT_CUTOFF, zone_features
@@ -59,17 +59,15 @@ def stream_zone_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_zone_load(spark, out)
 
 
-def stream_forecast_scoring(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Rescore zone hours from ``cutoff`` on as readings stream in.
+def score_stream(spark: SparkSession, source: str, models: DataFrame, out: str, cutoff: str = DEFAULT_CUTOFF,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Rescore zone hours from ``cutoff`` on as readings stream in; ``out`` keeps the progress and the scored hours.
 
     Each micro-batch revises the zone hours it touches; the zones involved
     get their features recomputed over their whole current series (bounded by
-    the hours in the span) and their scored hours replaced.
+    the hours in the span) and their scored hours replaced.  Called again with the same
+    folder, the stream resumes after the last finished batch.
     """
-    checkpoint_dir(spark)
-    ship_package(spark)
-    models = spark.read.parquet(trained_forecasters(spark, root, cutoff)["models"]).cache()
-    out = work_dir(spark, "stream-scoring")
     preds = CurrentTable(spark, f"{out}/predictions", ["zone_id", "time"], ["_version"],
                          ["zone_id", "time", "y_true", "y_pred", "_version"])
 
@@ -78,17 +76,23 @@ def stream_forecast_scoring(spark: SparkSession, root: str, cutoff: str = DEFAUL
         zones = touched.select("zone_id").distinct()
         feats = zone_features(totals.join(zones, on="zone_id", how="left_semi")).where(
             F.col("time") >= F.lit(cutoff).cast("timestamp_ntz"))
-        scored = score_with_models(feats, models).join(
-            feats.select("zone_id", "time", F.col(TARGET).alias("y_true")), on=["zone_id", "time"])
-        preds.merge(scored.withColumn("_version", F.lit(preds.committed_version() + 1)), batch_id)
+        preds.merge(score_with_models(feats, models).withColumn("_version", F.lit(preds.committed_version() + 1)), batch_id)
 
-    ST.zone_load_stream(spark, ST.source_path(root, "meter_readings"), out, on_zone_change=rescore)
+    ST.zone_load_stream(spark, source, out, files_per_trigger, on_zone_change=rescore)
     final = preds.read()
     if final is None:
         return spark.createDataFrame([], "zone_id long, time timestamp_ntz, y_true double, y_pred double")
     return final.select("zone_id", "time", "y_true", "y_pred")
 
 
+def stream_forecast_scoring(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Zone hours from ``cutoff`` on, scored by the saved forecasters while the readings stream in."""
+    checkpoint_dir(spark)
+    ship_package(spark)
+    models = spark.read.parquet(trained_forecasters(spark, root, cutoff)["models"]).cache()
+    return score_stream(spark, ST.source_path(root, "meter_readings"), models, work_dir(spark, "stream-scoring"), cutoff)
+
+
 # Reference SQL: the latest valid row per meter and hour.
 MERGE_METER_READINGS_SQL = f"""
 WITH {CURRENT_READINGS_CTE}
