@@ -1,11 +1,14 @@
 """Completed series, published forecasts and scored incomplete samples."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wattwise.plans import error_bands as EB
 from wattwise.plans import meter_series as MS
 from wattwise.plans import publishing as PB
+from wattwise.plans import suspects as SU
 from wattwise.plans import tumor as TU
 from wattwise.sources import read_table
 from tests.compare import assert_same, duck
@@ -16,6 +19,8 @@ def test_tables_match_reference_sql(spark, sf_small, odd_root, which):
     root = sf_small if which == "sf" else odd_root
     assert_same(MS.complete_meter_series(spark, root), root, MS.COMPLETE_METER_SERIES_SQL)
     assert_same(PB.publish_best_forecasts(spark, root), root, PB.PUBLISH_BEST_FORECASTS_SQL)
+    assert_same(SU.suspect_meter_hours(spark, root), root, SU.SUSPECT_METER_HOURS_SQL)
+    assert_same(EB.forecast_error_bands(spark, root), root, EB.FORECAST_ERROR_BANDS_SQL)
 
 
 def test_completing_twice_changes_nothing(spark):
@@ -58,3 +63,18 @@ def test_incomplete_samples_get_the_optimum(spark, odd_root):
     missing["want"] = 1 / (1 + np.exp(-z @ w))
     both = found.merge(missing, on=["sample_code", "occurrence"])
     assert len(both) == len(found) and np.allclose(both["probability"], both["want"], atol=1e-5)
+
+
+def test_a_late_forecast_does_not_count_itself():
+    """Made-up errors of one run on one meter: the last forecast was issued after its own hour."""
+    hours = pd.date_range("2024-01-01", periods=30, freq="h")
+    rows = pd.DataFrame({"run_id": "r", "meter_id": 1, "time": hours, "forecast_id": range(30), "y_pred": 0.0, "actual": 0.0,
+                         "issued_at": hours[0], "error": np.arange(30.0)[::-1]})
+    rows.loc[29, "issued_at"] = hours[29] + pd.Timedelta(hours=5)
+    rows.loc[20, "issued_at"] = hours[10]
+    found = EB._bands(rows).set_index("forecast_id")
+    assert found.loc[0, "earlier_errors"] == 0 and np.isnan(found.loc[0, "margin"])
+    # hours 0 to 9 have the errors 29 to 20, and the tenth smallest of them is the largest
+    assert tuple(found.loc[20, ["earlier_errors", "margin"]]) == (10, 29.0)
+    # without its own error of 0 the others are 1 to 29, of which the 27th counts
+    assert tuple(found.loc[29, ["earlier_errors", "margin"]]) == (29, 27.0)

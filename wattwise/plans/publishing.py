@@ -21,7 +21,7 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
     latest = F.max(F.struct("issued_at", "forecast_id", "y_pred")).alias("f")
     current = forecasts.groupBy("run_id", "meter_id", "target_time").agg(latest)
     return current.where(F.col("f.y_pred").isNotNull() & ~F.isnan("f.y_pred")).select(
-        "run_id", "meter_id", F.col("target_time").alias("time"), "f.forecast_id", "f.y_pred")
+        "run_id", "meter_id", F.col("target_time").alias("time"), "f.forecast_id", "f.y_pred", "f.issued_at")
 
 
 def runs_so_far(errors: DataFrame, months: DataFrame) -> DataFrame:

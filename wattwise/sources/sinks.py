@@ -19,6 +19,12 @@ def _folder(spark: SparkSession, path: str):
     return held.getFileSystem(spark._jsc.hadoopConfiguration()), held
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as in ``file:/folder/table``."""
+    files, held = _folder(spark, path)
+    return files.makeQualified(held).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     files, held = _folder(spark, path)
     return files.exists(held)

@@ -55,15 +55,3 @@ def check_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
     missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str | None = None) -> DataFrame:
-    """Read a headed CSV file; an explicit schema is preferred over inference."""
-    reader = spark.read.option("header", "true")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
