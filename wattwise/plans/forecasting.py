@@ -128,8 +128,8 @@ def score_with_models(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 def zone_load_regressor_fit(spark: SparkSession, root: str) -> DataFrame:
     """In-sample error of a fixed-parameter ensemble per zone vs a constant model."""
     checkpoint_dir(spark)
-    train = training_rows(spark, root, cutoff=None)
-    _, run = ZoneRows(train).fitted(with_setting(train))
+    rows = ZoneRows(training_rows(spark, root, cutoff=None))
+    _, run = rows.fitted(with_setting(rows.folds))
     return run.predictions(held_out=False).groupBy(F.col("series").alias("zone_id")).agg(
         F.count("*").alias("rows"), F.sqrt(F.avg((F.col("y") - F.col("prediction")[0]) ** 2)).alias("train_rmse"), F.stddev_pop("y").alias("baseline_rmse"))
 
@@ -256,9 +256,9 @@ def model_save_load_roundtrip(spark: SparkSession, root: str, cutoff: str = DEFA
     """Fit per-zone models, score, store, read back in a new session and score again."""
     checkpoint_dir(spark)
     path = f"{work_dir(spark, 'models')}/models"
-    train = training_rows(spark, root, cutoff)
+    rows = ZoneRows(training_rows(spark, root, cutoff))
     # The fitted node table is kept, so that it is scored before it is written.
-    nodes = ZoneRows(train).fitted(with_setting(train))[0].checkpoint()
+    nodes = rows.fitted(with_setting(rows.folds))[0].checkpoint()
     future = future_features(zone_totals(spark, root), cutoff).checkpoint()
     before = score_with_models(future, nodes).withColumnRenamed("y_pred", "y_pred_saved")
     write_table(nodes, path)
