@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators.ordered import prefix_sums, range_bucket, range_bucket_col
+from wattwise.sources import write_table
 
 
 # ---------------------------------------------------------------- cleaning
@@ -135,6 +136,14 @@ class StandardizerModel:
         )
 
 
+def save_scaling(spark: SparkSession, scaler: StandardizerModel, path: str) -> None:
+    write_table(spark.createDataFrame([(c, float(m), float(s)) for c, (m, s) in scaler.stats.items()], "feature string, mean double, deviation double"), path)
+
+
+def load_scaling(spark: SparkSession, path: str) -> StandardizerModel:
+    return StandardizerModel({r["feature"]: (r["mean"], r["deviation"]) for r in spark.read.parquet(path).collect()})
+
+
 # ---------------------------------------------------------------- categorical
 
 def normalized_text(c: str) -> Column:

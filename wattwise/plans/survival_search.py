@@ -1,156 +1,44 @@
-"""Tuned trees and forests for passenger survival.
-
-Settings (trees x depth x min split x min leaf x criterion x pruning alpha)
-are scored by mean five-fold ROC AUC.  Passengers with the same features and
-fold count as one row with two counts, so the work depends on the distinct
-feature values.
-
-Growth is level-wise and greedy, so a tree cut at a smaller depth, or with
-small nodes left whole, is the same as one grown with those limits.  Only the
-criterion and the smallest leaf change the splits.  Hence one depth-7 tree is
-grown per (fold, criterion, min leaf, tree number), all in the same Spark
-jobs; the other settings follow from its nodes, and smaller forests are the
-first trees of larger ones.
-"""
+"""Tuned trees and forests for passenger survival."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators import metrics as MET
+from wattwise.operators import search as SE
 from wattwise.operators import split as SP
 from wattwise.operators import transform as TR
-from wattwise.operators import trees as TRE
-from wattwise.operators.joins import broadcast_if_small
+from wattwise.operators.tree_search import FOREST_ALPHAS, FOREST_SIZES, TREE_ALPHAS, TreeModels
 from wattwise.plans.tabular import PASSENGER_FEATURES, passenger_features, passengers
 from wattwise.session import checkpoint_dir, ship_package, work_dir
 from wattwise.sources import write_table
 
 LABEL = "survived"
-# The search grids in their listed order (the first setting wins ties).
-FOREST_SIZES = (20, 30, 50, 100, 150, 200)
-DEPTHS = (3, 4, 5, 7)
-MIN_SPLITS = (2, 5, 10)
-MIN_LEAVES = (1, 2, 3)
-CRITERIA = ("gini", "entropy")
-TREE_ALPHAS = (0.0, 0.001, 0.005, 0.01, 0.05)
-FOREST_ALPHAS = (0.0, 0.001, 0.005, 0.01)
-
-GROWN = ["cv_fold", "criterion", "min_leaf"]
-SETTING = "n_trees int, max_depth int, min_split int, min_leaf int, criterion string, alpha double"
-# Shares are rounded to multiples of this, so that sums over trees are exact in any order and equal scores stay equal.
-UNIT = 2.0**-40
-
-
-def _prepare(spark: SparkSession, root: str, test_fraction: float, seed: int, folds: int):
-    df = SP.stratified_split(passengers(spark, root), LABEL, ["passenger_id"], test_fraction, seed).cache()
-    train_raw = df.where(F.col("split") == "train")
-    prep = lambda rows: passenger_features(rows, fit_rows=train_raw).select("passenger_id", *PASSENGER_FEATURES, LABEL)
-    train = prep(train_raw)
-    scaler = TR.Standardizer(PASSENGER_FEATURES).fit(train)
-    train = SP.stratified_folds(scaler.transform(train), LABEL, ["passenger_id"], folds, seed)
-    test = scaler.transform(prep(df.where(F.col("split") == "test")))
-    return train.checkpoint(), test.checkpoint()
-
-
-def _samples(cells: DataFrame, keys: Sequence[str], n_trees: int, bagged: bool, seed: int) -> DataFrame:
-    if bagged:
-        return TRE.bootstrap(cells, keys, PASSENGER_FEATURES, n_trees, seed)
-    return cells.withColumn("tree", F.lit(0))
-
-
-def _spec(bagged: bool, seed: int, **limits) -> TRE.TreeSpec:
-    # a forest looks at floor(sqrt(3)) = 1 random feature per split
-    return TRE.TreeSpec(PASSENGER_FEATURES, LABEL, features_per_split=1 if bagged else None, seed=seed,
-                        feature_keys=["tree"], **limits)
-
-
-def _fold_scores(train: DataFrame, folds: int, sizes: Sequence[int], alphas: Sequence[float], bagged: bool,
-                 seed: int) -> DataFrame:
-    """ROC AUC of every setting on every held-out fold: (cv_fold, criterion, min_leaf, n_trees, variant, auc)."""
-    variants = list(product(DEPTHS, MIN_SPLITS))
-    n_variants = len(variants) * len(alphas)
-    by_fold = TRE.combined(train, ["fold"], PASSENGER_FEATURES, LABEL).checkpoint()
-    every_fold = by_fold.select("*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("cv_fold"))
-    fitted = every_fold.where("fold <> cv_fold").groupBy("cv_fold", *PASSENGER_FEATURES).agg(
-        F.sum("n").alias("n"), F.sum("pos").alias("pos"))
-    settings = F.explode(F.array(*[F.struct(F.lit(c).alias("criterion"), F.lit(m).alias("min_leaf"))
-                                   for c, m in product(CRITERIA, MIN_LEAVES)])).alias("_s")
-    sample = _samples(fitted, ["cv_fold"], max(sizes), bagged, seed).select("*", settings).select("*", "_s.*").drop("_s")
-    keys = [*GROWN, "tree"]
-    nodes = TRE.grow_combined(sample, keys, _spec(bagged, seed, max_depth=max(DEPTHS), criterion_col="criterion",
-                                                  min_leaf_col="min_leaf"))
 
-    def shares(pdf: pd.DataFrame) -> pd.DataFrame:
-        """What each leaf of one tree gives its rows under every depth, min split and alpha."""
-        table, head = TRE.node_table(pdf), pdf.iloc[0]
-        found = [s for d, m in variants for s in TRE.pruned_shares(table, d, m, alphas, head["criterion"])]
-        return pd.DataFrame([(*(head[k] for k in keys), leaf, [round(s[leaf] / UNIT) * UNIT for s in found])
-                             for leaf in found[0]], columns=[*keys, "node", "shares"])
 
-    leaves = nodes.groupBy(*keys).applyInPandas(
-        shares, "cv_fold int, criterion string, min_leaf int, tree int, node int, shares array<double>").checkpoint()
-    held = by_fold.withColumnRenamed("fold", "cv_fold").withColumn("cell", F.monotonically_increasing_id()).checkpoint()
-    trees = F.explode(F.sequence(F.lit(0), F.lit(max(sizes) - 1))).alias("tree")
-    routed = TRE.leaf_of(
-        held.select("cv_fold", "cell", *PASSENGER_FEATURES, trees).repartition("cv_fold", "tree")
-        .select("*", settings).select("*", "_s.*").drop("_s"), nodes, keys, PASSENGER_FEATURES, max(DEPTHS))
-    # sums over the trees between two forest sizes, then over all blocks up to each size
-    block = sum((F.when(F.col("tree") >= s, 1).otherwise(0) for s in sizes), F.lit(0))
-    blocks = routed.select(*keys, "cell", "node").join(leaves, on=[*keys, "node"]).groupBy(*GROWN, "cell", block.alias("block")).agg(
-        F.array(*[F.sum(F.col("shares")[i]) for i in range(n_variants)]).alias("sums"))
-    upto = F.explode(F.array(*[F.struct(F.lit(i).alias("last"), F.lit(s).alias("n_trees")) for i, s in enumerate(sizes)])).alias("_u")
-    forests = blocks.select("*", upto).where("block <= _u.last").select(
-        *GROWN, "cell", "_u.n_trees", F.posexplode("sums").alias("variant", "s"))
-    scores = forests.groupBy(*GROWN, "cell", "n_trees", "variant").agg(F.sum("s").alias("score"))
-    counts = held.select("cell", "pos", (F.col("n") - F.col("pos")).alias("neg"))
-    counted = scores.join(broadcast_if_small(counts, TRE.SMALL), "cell")
-    return MET.roc_auc_of_counts(counted, [*GROWN, "n_trees", "variant"], "score")
+def _tuned(spark: SparkSession, root: str, name: str, models: Callable[[TR.StandardizerModel], TreeModels], test_fraction: float,
+           folds: int, seed: int) -> DataFrame:
+    """Search all settings, refit the best on all training rows and score the test rows with the saved model.
 
-
-def _tuned(spark: SparkSession, root: str, name: str, sizes: Sequence[int], alphas: Sequence[float], bagged: bool,
-           test_fraction: float, folds: int, seed: int) -> DataFrame:
-    """Search all settings, refit the best on all training rows and score the test rows.
-
-    Writes the fold scores, the chosen setting, accuracy, binary precision,
-    recall and F1, the confusion matrix and the test AUC.
+    Writes the search's scores, the model, accuracy, binary precision, recall
+    and F1, the confusion matrix and the test AUC.
     """
     checkpoint_dir(spark)
     ship_package(spark)
     out = work_dir(spark, name)
-    train, test = _prepare(spark, root, test_fraction, seed, folds)
-    write_table(_fold_scores(train, folds, sizes, alphas, bagged, seed), f"{out}/fold_auc")
-    means = spark.read.parquet(f"{out}/fold_auc").groupBy("criterion", "min_leaf", "n_trees", "variant").agg(
-        MET.fold_mean("auc").alias("cv_auc")).collect()
-    derived = list(product(DEPTHS, MIN_SPLITS, alphas))
-    mean = {(r["n_trees"], *derived[r["variant"]][:2], r["min_leaf"], r["criterion"], derived[r["variant"]][2]): r["cv_auc"] or 0.0
-            for r in means}
-    # max() keeps the first of equals
-    best = max(product(sizes, DEPTHS, MIN_SPLITS, MIN_LEAVES, CRITERIA, alphas), key=lambda g: mean.get(g, 0.0))
-    write_table(spark.createDataFrame([(*best, float(mean.get(best, 0.0)))], f"{SETTING}, cv_auc double"), f"{out}/chosen")
-
-    n_trees, depth, min_split, min_leaf, criterion, alpha = best
-    cells = TRE.combined(train, [], PASSENGER_FEATURES, LABEL)
-    nodes = TRE.grow_combined(_samples(cells, [], n_trees, bagged, seed), ["tree"], _spec(
-        bagged, seed, max_depth=depth, min_samples_split=min_split, min_samples_leaf=min_leaf, criterion=criterion))
-
-    def shares(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = TRE.pruned_shares(TRE.node_table(pdf), depth, min_split, [alpha], criterion)[0]
-        return pd.DataFrame([(pdf["tree"].iloc[0], k, s) for k, s in found.items()], columns=["tree", "node", "share"])
-
-    leaves = nodes.groupBy("tree").applyInPandas(shares, "tree int, node int, share double")
-    values = TRE.combined(test, [], PASSENGER_FEATURES, LABEL).select(
-        *PASSENGER_FEATURES, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    routed = TRE.leaf_of(values, nodes, ["tree"], PASSENGER_FEATURES, depth)
-    scored = routed.join(leaves, on=["tree", "node"]).groupBy(*PASSENGER_FEATURES).agg(F.avg("share").alias("probability"))
-    predictions = TRE.with_cell_values(test, scored.checkpoint(), PASSENGER_FEATURES).select(
-        "passenger_id", LABEL, (F.col("probability") > 0.5).cast("int").alias("predicted"), "probability")
-    write_table(predictions, f"{out}/predictions")
+    df = SP.stratified_split(passengers(spark, root), LABEL, ["passenger_id"], test_fraction, seed).checkpoint()
+    train_raw = df.where(F.col("split") == "train")
+    prepared = lambda rows: passenger_features(rows, fit_rows=train_raw).select("passenger_id", *PASSENGER_FEATURES, LABEL)
+    train = prepared(train_raw)
+    scaler = TR.Standardizer(PASSENGER_FEATURES).fit(train)
+    train = SP.stratified_folds(scaler.transform(train), LABEL, ["passenger_id"], folds, seed).checkpoint()
+    kind, setting, _ = SE.choose([models(scaler)], train, f"{out}/search")
+    kind.save(train, setting, f"{out}/model")
+    scored = kind.score(prepared(df.where(F.col("split") == "test")), f"{out}/model")
+    write_table(scored.select("passenger_id", LABEL, (F.col("probability") > 0.5).cast("int").alias("predicted"), "probability"), f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
     g = result.withColumn("_g", F.lit(1))
     write_table(MET.accuracy(g, ["_g"], LABEL, "predicted"), f"{out}/accuracy")
@@ -163,10 +51,13 @@ def _tuned(spark: SparkSession, root: str, name: str, sizes: Sequence[int], alph
 def survival_tree_classifier(spark: SparkSession, root: str, test_fraction: float = 0.3, folds: int = 5,
                              seed: int = 42) -> DataFrame:
     """Survival of the test passengers by the best of 360 pruned decision trees."""
-    return _tuned(spark, root, "survival-tree", (1,), TREE_ALPHAS, False, test_fraction, folds, seed)
+    models = lambda scaler: TreeModels("tree", PASSENGER_FEATURES, LABEL, scaler, TREE_ALPHAS, folds=folds, seed=seed)
+    return _tuned(spark, root, "survival-tree", models, test_fraction, folds, seed)
 
 
 def survival_forest_classifier(spark: SparkSession, root: str, test_fraction: float = 0.3, folds: int = 5,
                                seed: int = 42) -> DataFrame:
     """Survival of the test passengers by the best of 1,728 random forests."""
-    return _tuned(spark, root, "survival-forest", FOREST_SIZES, FOREST_ALPHAS, True, test_fraction, folds, seed)
+    # a forest looks at floor(sqrt(3)) = 1 random feature per split
+    models = lambda scaler: TreeModels("forest", PASSENGER_FEATURES, LABEL, scaler, FOREST_ALPHAS, FOREST_SIZES, candidates=1, folds=folds, seed=seed)
+    return _tuned(spark, root, "survival-forest", models, test_fraction, folds, seed)
