@@ -21,6 +21,13 @@ from pyspark.sql import functions as F
 from wattwise.functions.timeparse import parse_time
 
 BAD_TIME, MISSING_LOAD = "bad_time", "missing_load"
+#: Readings that one task reduces, about.
+READINGS_PER_TASK = 250_000
+
+
+def tasks_for(raw: DataFrame) -> int:
+    """How many tasks to deal the readings out to, so that no task's memory grows with the table."""
+    return 1 + raw.count() // READINGS_PER_TASK
 
 
 def parse_time_col(text_col: str = "reading_time"):

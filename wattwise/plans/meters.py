@@ -188,9 +188,10 @@ def meter_quality_report(spark: SparkSession, root: str) -> DataFrame:
     The rows are hash-partitioned by meter once; the per-reading reduction and
     the per-meter summary both run inside that partitioning.
     """
-    raw = meter_readings(spark, root).withColumn("time", parse_time("reading_time"))
+    raw = meter_readings(spark, root)
     per_reading = (
-        raw.repartition("meter_id")
+        raw.withColumn("time", parse_time("reading_time"))
+        .repartition(R.tasks_for(raw), "meter_id")
         .groupBy("meter_id", "reading_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
