@@ -29,3 +29,12 @@ def test_quality_report(spark, root, monkeypatch):
     assert spread(report, R.tasks_for(M.meter_readings(spark, root))) and R.tasks_for(M.meter_readings(spark, root)) > 10
     assert [(r.meter_id, r.readings, r.valid_hours, r.missing_hours) for r in report.orderBy("meter_id").collect()] == [(m, 110, 100, 0) for m in range(3)]
     assert sum(r.repeated_rows for r in report.collect()) == 15 + sum((1000 + i) % 20 == 0 for i in range(300) if i // 3 % 10 == 0)
+
+
+def test_conflicting_readings(spark, root, monkeypatch):
+    monkeypatch.setattr(R, "READINGS_PER_TASK", 30)
+    found = M.conflicting_readings(spark, root)
+    assert spread(found, R.tasks_for(M.meter_readings(spark, root)))
+    rows = found.collect()
+    assert len(rows) == 30
+    assert {(r.n_values, r.n_readings, r.min_load, r.max_load, r.latest_load) for r in rows} == {(2, 2, 1.5, 2.5, 2.5)}

@@ -127,10 +127,19 @@ FROM (SELECT DISTINCT time FROM valid)
 # ---------------------------------------------------------------- quality
 
 def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Meter hours with two or more distinct valid loads."""
-    valid = R.valid_readings(meter_readings(spark, root))
+    """Meter hours with two or more distinct valid loads.
+
+    Hours whose least and greatest load differ are found first; only their
+    readings are compared in detail, in the same partitioning.
+    """
+    raw = meter_readings(spark, root)
+    hour = ["meter_id", "time"]
+    valid = (R.valid_readings(raw).select(*hour, "reading_id", "power_load", "received_at")
+             .repartition(R.tasks_for(raw), *hour))
+    differing = valid.groupBy(*hour).agg(F.min("power_load").alias("low"), F.max("power_load").alias("high")).where("low < high")
     return (
-        valid.groupBy("meter_id", "time")
+        valid.join(differing.select(*hour).hint("shuffle_hash"), hour, "left_semi")
+        .groupBy(*hour)
         .agg(
             F.count_distinct("power_load").alias("n_values"),
             F.count_distinct("reading_id").alias("n_readings"),
@@ -138,7 +147,6 @@ def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
             F.max("power_load").alias("max_load"),
             F.max(F.struct("received_at", "reading_id", "power_load")).alias("_latest"),
         )
-        .where(F.col("n_values") >= 2)
         .select("meter_id", "time", "n_values", "n_readings", "min_load", "max_load",
                 F.col("_latest.power_load").alias("latest_load"))
     )
