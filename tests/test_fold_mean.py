@@ -19,7 +19,7 @@ def test_equal_folds_give_equal_means(spark):
 def test_tied_settings_choose_the_first(spark):
     scores = [0.1, 0.7, 0.3, 0.2, 0.6]
     grid = list(grid_order())
-    rows = [(1, r, rate, depth, part, fold, scores[(fold + k) % 5]) for k, (r, rate, part, depth) in enumerate(grid) for fold in range(5)]
+    rows = [(1, rounds, rate, depth, part, fold, scores[(fold + k) % 5]) for k, (rate, depth, rounds, part) in enumerate(grid) for fold in range(5)]
     df = spark.createDataFrame(rows, "zone_id long, n_estimators int, learning_rate double, max_depth int, subsample double, fold int, rmse double")
     best = choose_best(df).first()
-    assert (best.n_estimators, best.learning_rate, best.subsample, best.max_depth) == grid[0]
+    assert (best.learning_rate, best.max_depth, best.n_estimators, best.subsample) == grid[0]

@@ -1,7 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
+from wattwise.operators import boosting as B
 from wattwise.operators import series as S
-from wattwise.operators.newton_trees import feature_cuts
 
 
 def test_history_and_future_make_the_whole_series(spark):
@@ -12,10 +13,10 @@ def test_history_and_future_make_the_whole_series(spark):
     assert sorted(r.id for r in S.with_history(history, future).collect()) == list(range(6))
 
 
-def test_split_thresholds_follow_one_rule_at_every_size():
-    hours = np.repeat(np.arange(24.0), 50)
-    many = np.arange(10_000.0)
-    cuts = feature_cuts(np.column_stack([hours, np.zeros(len(hours))]), 64)
-    assert np.array_equal(cuts[0], np.arange(23) + 0.5) and len(cuts[1]) == 0
-    (cut,) = feature_cuts(many[:, None], 64)
-    assert len(cut) == 63 and np.ptp(np.diff(cut)) <= 1
+def test_split_thresholds_follow_one_rule_at_every_size(spark):
+    hours = spark.range(1200).select((F.col("id") % 24).cast("double").alias("hour"), F.lit(0.0).alias("same"))
+    bins = B.binned(hours, ["hour", "same"], B.quantile_edges(hours, ["hour", "same"], 64)).distinct().collect()
+    assert sorted((r.hour, r.bins[0]) for r in bins) == [(h, h) for h in range(24)] and {r.bins[1] for r in bins} == {0}
+    many = spark.range(10_000).select(F.col("id").cast("double").alias("x"))
+    cuts = B.quantile_edges(many, ["x"], 64)["x"]
+    assert len(cuts) == 63 and np.ptp(np.diff(cuts)) <= 1
